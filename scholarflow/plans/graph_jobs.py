@@ -21,14 +21,38 @@ from scholarflow.operators import ingest as I
 from scholarflow.operators import reports as R
 from scholarflow.session import scratch_path
 from scholarflow.sources.graph_store import GraphStore
-from scholarflow.sources.tables import read_volume_docs_table
+from scholarflow.sources.tables import read_volume_docs_table, table_path
 
 log = logging.getLogger(__name__)
 
 
+def input_stamp(spark: SparkSession, path: str) -> str:
+    """Modification time, size and file count of an input path, so that a
+    materialised result is tied to the exact input it was built from."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    status = fs.getFileStatus(hpath)
+    return f"{status.getModificationTime()}-{summary.getLength()}-{summary.getFileCount()}"
+
+
 def load_graph(spark: SparkSession, data_dir: str) -> I.PropertyGraph:
-    """The graph of all documents in ``data_dir`` (computed, not stored)."""
-    return I.build_graph(read_volume_docs_table(spark, data_dir))
+    """The graph of all documents in ``data_dir``, materialised once.
+
+    The node and edge tables are built with Spark and written to a store in
+    the shared folder, keyed by the input's path, size and modification
+    time; later jobs over the same input read them back (partition pruning
+    by label and relationship type) instead of rebuilding the graph inside
+    every plan that uses it.
+    """
+    path = table_path(data_dir, "volume_docs")
+    key = hashlib.sha1(f"{path.rstrip('/')}|{input_stamp(spark, path)}".encode()).hexdigest()[:20]
+    store = GraphStore(spark, scratch_path(spark, "graph-cache", key))
+    graph = store.load()
+    if graph is None:
+        graph = store.upsert(I.build_graph(read_volume_docs_table(spark, data_dir)))
+    return graph
 
 
 def default_store_root(spark: SparkSession, data_dir: str) -> str:
