@@ -211,6 +211,7 @@ def louvain(
     nodes: DataFrame,
     max_iterations: int = MAX_ITERATIONS,
     min_gain: float = 1e-12,
+    level_tolerance: float = 1e-5,
 ) -> DataFrame:
     """(node_id, community label) by multi-level Louvain.
 
@@ -223,7 +224,10 @@ def louvain(
     direction, without a move: then no node -- at the top level, no whole
     community -- can move to raise modularity.  Levels aggregate each
     community into one node (internal weight becomes a self loop) until a
-    level moves nothing.  At most ``max_iterations`` rounds in all.
+    level moves nothing.  A level whose last two accepted rounds each gained
+    less than ``level_tolerance`` is aggregated early (its remaining moves
+    are taken up at the next level); the run still ends only on a level
+    without any move.  At most ``max_iterations`` rounds in all.
     """
     spark = adjacency.sparkSession
     ensure_checkpoint_dir(spark)
@@ -253,8 +257,9 @@ def louvain(
         q, _ = _evaluate(rows, deg, comm, two_m)
         moved_in_level = False
         idle = 0
+        small = 0
         direction = 0
-        while idle < 2 and rounds < max_iterations:
+        while idle < 2 and small < 2 and rounds < max_iterations:
             rounds += 1
             cand = _move_candidates(rows, deg, comm, m).where(F.col("gain") > min_gain)
             cand = cand.where(
@@ -278,6 +283,7 @@ def louvain(
                 if trial_no == 0:
                     n_movers = n_moved
                 if n_moved and q_new > q + min_gain:
+                    small = small + 1 if q_new - q < level_tolerance else 0
                     comm, q, accepted = state.keep(new, rounds), q_new, True
                     new.unpersist()
                     break
