@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarflow.model import PERSON
+from scholarflow.operators import classifier as Z
 from scholarflow.operators import communities as C
 from scholarflow.operators import embeddings as M
 from scholarflow.operators import graph as G
+from scholarflow.operators import keywords as K
 from scholarflow.operators import linkpred as L
+from scholarflow.operators.ingest import PropertyGraph
 from scholarflow.plans.community_jobs import lpa_assignment
 from scholarflow.plans.graph_jobs import focus_node, load_graph
 from scholarflow.sources.tables import read_table
@@ -122,3 +125,34 @@ def network_view(
     )
     base = sub.select("rel_type", "src_id", "dst_id", F.lit(None).cast("double").alias("weight"))
     return base.unionByName(predicted).unionByName(similar)
+
+
+def keyword_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of keyword variants (case, spacing, punctuation, plural) with
+    the number of papers carrying any of them."""
+    g = load_graph(spark, data_dir)
+    edges = g.edges.where(F.col("rel_type") == "HAS_KEYWORD").select(
+        F.col("src_key").alias("url"), F.col("dst_key").alias("keyword")
+    )
+    return K.keyword_groups(edges)
+
+
+def embedding_link_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collaboration probabilities for pairs of people who share a neighbour
+    but never co-authored, from a logistic regression on FastRP embeddings
+    trained on existing co-authorships; the held-out AUC is attached."""
+    g = load_graph(spark, data_dir)
+    emb = M.fastrp(G.full_projection(g), C.node_table(g)).where(F.col("node_id").startswith("Person:")).persist()
+    # Co-authors: people sharing a paper, through the salted shared-neighbour
+    # join over AUTHORED edges only.
+    authored = PropertyGraph(nodes=g.nodes, edges=g.edges.where(F.col("rel_type") == "AUTHORED"))
+    coauthors = L.wedge_scores(L.neighbours(authored), PERSON).select(
+        F.col("node1").alias("person1"), F.col("node2").alias("person2")
+    )
+    people = g.nodes.where(F.col("label") == PERSON).select("node_id")
+    pairs = Z.training_pairs(coauthors, people)
+    shared = L.pair_scores(g, PERSON, "commonNeighbors").select(
+        F.col("node1").alias("person1"), F.col("node2").alias("person2")
+    )
+    candidates = shared.join(coauthors, ["person1", "person2"], "left_anti")
+    return Z.fit_and_score(pairs, emb, candidates)

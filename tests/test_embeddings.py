@@ -88,3 +88,30 @@ def test_community_views(spark, sf0001):
     assert all(r.nodeId1 < r.nodeId2 and r.features_diff_sum <= 0.5 for r in pairs)
     view = J.network_view(spark, sf0001).collect()
     assert {r.rel_type for r in view} >= {"AUTHORED"}
+
+
+def test_keyword_groups(spark, sf001):
+    rows = J.keyword_groups(spark, sf001).collect()
+    seen = set()
+    for r in rows:
+        assert r.variant_count == len(r.keywords) and r.keywords == sorted(set(r.keywords))
+        assert not seen & set(r.keywords)
+        seen |= set(r.keywords)
+    keys = {r.group_key: set(r.keywords) for r in rows}
+    # Case, trailing spaces and lost spaces fall together.
+    assert any({"linked data", "Linked data"} <= v for v in keys.values())
+
+
+def test_keyword_surface_key(spark):
+    from scholarflow.operators.keywords import surface_key
+
+    names = ["Knowledge Graphs", "knowledge graph", "knowledge graphs ", "knowledgegraphs", "analysis", "corpus"]
+    df = spark.createDataFrame([(n,) for n in names], "k string")
+    got = [r.g for r in df.select(surface_key(F.col("k")).alias("g")).collect()]
+    assert got[:4] == ["knowledgegraph"] * 4 and got[4:] == ["analysis", "corpus"]
+
+
+def test_embedding_link_classifier(spark, sf001):
+    rows = J.embedding_link_classifier(spark, sf001).collect()
+    assert rows and all(0.0 <= r.probability <= 1.0 and r.person1 > r.person2 for r in rows)
+    assert rows[0].heldout_auc > 0.6
