@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Line breaks: \n, \r\n, \r, \v, \f, \x1c-\x1e, \x85, U+2028, U+2029.
@@ -61,16 +61,17 @@ def strip(s: Column) -> Column:
     return F.regexp_replace(s, "^" + WHITE_SPACE + "+|" + WHITE_SPACE + "+$", "")
 
 
-def _section(ls: Column, opener: str, stop_markers: tuple[str, ...]) -> Column:
-    """Lines after the first line containing ``opener``, up to (not
-    including) the first later line that contains a stop marker and not the
-    opener; lines containing the opener are never kept.
+def _with_section(df: DataFrame, lines_col: str, opener: str, stop_markers: tuple[str, ...], out: str) -> DataFrame:
+    """Add ``out``: the lines after the first line containing ``opener``, up to
+    (not including) the first later line that contains a stop marker and not
+    the opener; lines containing the opener are never kept.
 
-    Written with ``slice`` so that no lambda refers to a per-row array scan
-    (which Spark would re-evaluate for every element): each scan is linear.
+    Each intermediate array is its own column: higher-order functions are
+    evaluated without common-subexpression elimination, so an array used
+    twice inside one expression would be rebuilt (and the text re-split)
+    each time.  Separate projections are computed once per row.
     """
-    start = F.array_position(F.transform(ls, lambda l: l.contains(opener)), True)
-    after = F.when(start > 0, F.slice(ls, start + 1, F.size(ls))).otherwise(F.array().cast("array<string>"))
+    ls = F.col(lines_col)
 
     def stops(l: Column) -> Column:
         hit = l.contains(stop_markers[0])
@@ -78,9 +79,27 @@ def _section(ls: Column, opener: str, stop_markers: tuple[str, ...]) -> Column:
             hit = hit | l.contains(marker)
         return ~l.contains(opener) & hit
 
-    stop = F.array_position(F.transform(after, stops), True)
-    section = F.when(stop == 0, after).otherwise(F.slice(after, 1, F.greatest(stop - 1, F.lit(0))))
-    return F.filter(section, lambda l: ~l.contains(opener))
+    start, after, stop = f"_{out}_start", f"_{out}_after", f"_{out}_stop"
+    return (
+        df.withColumn(start, F.array_position(F.transform(ls, lambda l: l.contains(opener)), True))
+        .withColumn(
+            after,
+            F.when(F.col(start) > 0, F.slice(ls, F.col(start) + 1, F.size(ls))).otherwise(
+                F.array().cast("array<string>")
+            ),
+        )
+        .withColumn(stop, F.array_position(F.transform(F.col(after), stops), True))
+        .withColumn(
+            out,
+            F.filter(
+                F.when(F.col(stop) == 0, F.col(after)).otherwise(
+                    F.slice(F.col(after), 1, F.greatest(F.col(stop) - 1, F.lit(0)))
+                ),
+                lambda l: ~l.contains(opener),
+            ),
+        )
+        .drop(start, after, stop)
+    )
 
 
 def capitalise_sentences(s: Column) -> Column:
@@ -99,22 +118,34 @@ def capitalise_sentences(s: Column) -> Column:
     return F.array_join(F.transform(segments, cap), "")
 
 
-def abstract(text: Column) -> Column:
-    """The abstract: lines after the first 'abstract' line up to a line with
+def with_text_fields(
+    df: DataFrame,
+    text_col: str = "text",
+    abstract_col: str | None = "abstract",
+    keywords_col: str | None = "keywords",
+) -> DataFrame:
+    """Add the abstract and/or the keyword list cut from ``text_col``.
+
+    abstract: lines after the first 'abstract' line up to a line with
     'keywords' or 'introduction', stripped, joined by one space, sentence
-    starts capitalised.  '' when there is no 'abstract' line."""
-    kept = _section(lines(text), "abstract", ("keywords", "introduction"))
-    body = F.array_join(F.transform(kept, strip), " ")
-    return capitalise_sentences(body)
-
-
-def keywords(text: Column) -> Column:
-    """The keyword list: lines after the first 'keywords' line up to a line
-    with '.' or 'introduction', stripped and glued together, split at ';'
-    and ','; digits deleted, empty pieces dropped, one leading white-space
-    character removed.  Empty when there is no 'keywords' line."""
-    kept = _section(lines(text), "keywords", (".", "introduction"))
-    joined = F.array_join(F.transform(kept, strip), "")
-    pieces = F.filter(F.split(joined, "[;,]", -1), lambda p: p != "")
-    no_digits = F.filter(F.transform(pieces, lambda p: F.regexp_replace(p, DIGIT, "")), lambda p: p != "")
-    return F.transform(no_digits, lambda p: F.regexp_replace(p, "^" + WHITE_SPACE, ""))
+    starts capitalised; '' when there is no 'abstract' line.
+
+    keywords: lines after the first 'keywords' line up to a line with '.'
+    or 'introduction', stripped and glued together, split at ';' and ',';
+    digits deleted, empty pieces dropped, one leading white-space character
+    removed; empty when there is no 'keywords' line.
+    """
+    out = df.withColumn("_lines", lines(F.col(text_col)))
+    if abstract_col:
+        out = _with_section(out, "_lines", "abstract", ("keywords", "introduction"), "_abs")
+        out = out.withColumn("_abs_body", F.array_join(F.transform("_abs", strip), " "))
+        out = out.withColumn(abstract_col, capitalise_sentences(F.col("_abs_body"))).drop("_abs", "_abs_body")
+    if keywords_col:
+        out = _with_section(out, "_lines", "keywords", (".", "introduction"), "_kw")
+        out = out.withColumn("_kw_joined", F.array_join(F.transform("_kw", strip), ""))
+        pieces = F.filter(F.split(F.col("_kw_joined"), "[;,]", -1), lambda p: p != "")
+        no_digits = F.filter(F.transform(pieces, lambda p: F.regexp_replace(p, DIGIT, "")), lambda p: p != "")
+        out = out.withColumn(
+            keywords_col, F.transform(no_digits, lambda p: F.regexp_replace(p, "^" + WHITE_SPACE, ""))
+        ).drop("_kw", "_kw_joined")
+    return out.drop("_lines")

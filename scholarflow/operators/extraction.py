@@ -113,16 +113,17 @@ def paper_authors(pages: DataFrame) -> DataFrame:
 
 def paper_abstracts(texts: DataFrame) -> DataFrame:
     """Abstract of every text that was decoded (non-null)."""
-    return texts.where(F.col("text").isNotNull()).select(
-        "text_id", "url", X.abstract(F.col("text")).alias("abstract")
-    )
+    decoded = texts.where(F.col("text").isNotNull()).select("text_id", "url", "text")
+    return X.with_text_fields(decoded, keywords_col=None).select("text_id", "url", "abstract")
 
 
 def paper_keywords(texts: DataFrame) -> DataFrame:
     """One row per keyword of every decoded text, pos from 1."""
-    return texts.where(F.col("text").isNotNull()).select(
-        "text_id", "url", F.posexplode(X.keywords(F.col("text"))).alias("p", "keyword")
-    ).select("text_id", "url", (F.col("p") + 1).cast("int").alias("pos"), "keyword")
+    decoded = texts.where(F.col("text").isNotNull()).select("text_id", "url", "text")
+    with_kw = X.with_text_fields(decoded, abstract_col=None)
+    return with_kw.select("text_id", "url", F.posexplode("keywords").alias("p", "keyword")).select(
+        "text_id", "url", (F.col("p") + 1).cast("int").alias("pos"), "keyword"
+    )
 
 
 def rejects(pages: DataFrame, texts: DataFrame) -> DataFrame:
@@ -211,10 +212,10 @@ def volume_documents(pages: DataFrame, texts: DataFrame) -> tuple[DataFrame, Dat
     )
     decoded = texts.where(F.col("text").isNotNull()).select("url", "fetched_at", "text_id", "text")
     newest_text = latest_by(decoded, "url", ["fetched_at", "text_id"])
-    text_fields = newest_text.select(
+    text_fields = X.with_text_fields(newest_text.select("url", "text")).select(
         "url",
-        X.abstract(F.col("text")).alias("abstract"),
-        F.transform(X.keywords(F.col("text")), lambda k: F.struct(k.alias("name"))).alias("keywords"),
+        "abstract",
+        F.transform("keywords", lambda k: F.struct(k.alias("name"))).alias("keywords"),
     )
     paper_rows = (
         papers.join(authors, ["page_id", "item_pos"], "left")

@@ -136,13 +136,8 @@ def stream_paper_extraction(spark: SparkSession, data_dir: str, root: str | None
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        results = batch.where(F.col("text").isNotNull()).select(
-            "url",
-            "volnr",
-            "text_id",
-            "fetched_at",
-            X.abstract(F.col("text")).alias("abstract"),
-            X.keywords(F.col("text")).alias("keywords"),
+        results = X.with_text_fields(batch.where(F.col("text").isNotNull())).select(
+            "url", "volnr", "text_id", "fetched_at", "abstract", "keywords"
         )
         store.upsert(results, batch_id + 1)
         rejects.append(

@@ -84,7 +84,7 @@ F5 = [
 
 def test_worked_texts(spark):
     df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(F5)], "i int, text string")
-    rows = df.select("i", X.abstract(F.col("text")).alias("a"), X.keywords(F.col("text")).alias("k")).collect()
+    rows = X.with_text_fields(df).select("i", F.col("abstract").alias("a"), F.col("keywords").alias("k")).collect()
     got = {r.i: (r.a, r.k) for r in rows}
     for i, (t, a, k) in enumerate(F5):
         assert got[i] == (py_abstract(t), py_keywords(t))
