@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from scholarflow.model import VOLUME_DOC_SCHEMA
 
 
+# Timestamps in JSON documents keep microseconds (the default keeps milliseconds).
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -28,13 +32,19 @@ def read_table(
 def read_volume_docs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Volume documents under the fixed nested schema.
 
-    ``fmt`` is ``parquet`` for a table of documents or ``json`` for a folder
-    of one multi-line JSON file per volume.  Nested fields are matched by
+    ``fmt`` is ``parquet`` for a table of documents, ``json`` for a folder of
+    one (possibly pretty-printed) JSON document per file, as a crawler
+    saves them, or ``jsonl`` for JSON lines as :func:`write_volume_docs`
+    writes them.  Nested fields are matched by
     name, so documents written with another field order read the same.
     """
     reader = spark.read.schema(VOLUME_DOC_SCHEMA)
-    if fmt == "json":
-        return reader.option("multiLine", True).json(path)
+    if fmt in ("json", "jsonl"):
+        return (
+            reader.option("multiLine", fmt == "json")
+            .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+            .json(path)
+        )
     if fmt == "parquet":
         return reader.parquet(path)
     raise ValueError(f"unknown volume document format: {fmt}")
@@ -42,3 +52,19 @@ def read_volume_docs(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
 def read_volume_docs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_volume_docs(spark, table_path(data_dir, "volume_docs"))
+
+
+def write_volume_docs(docs: DataFrame, path: str) -> None:
+    """Write volume documents as JSON lines, one folder per volume
+    (``volnr=<id>``); read them back with ``read_volume_docs(..., "jsonl")``.
+
+    Documents of one volume are gathered in one task by the repartition on
+    volnr, so each volume's folder holds one file.  ``path`` must not exist.
+    """
+    (
+        docs.repartition("volnr")
+        .write.mode("errorifexists")
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        .partitionBy("volnr")
+        .json(path)
+    )
