@@ -121,7 +121,11 @@ def paper_keywords(texts: DataFrame) -> DataFrame:
     """One row per keyword of every decoded text, pos from 1."""
     decoded = texts.where(F.col("text").isNotNull()).select("text_id", "url", "text")
     with_kw = X.with_text_fields(decoded, abstract_col=None)
-    return with_kw.select("text_id", "url", F.posexplode("keywords").alias("p", "keyword")).select(
+    # posexplode_outer: a plain posexplode makes the optimizer infer a
+    # size(keywords) > 0 filter and push it below the staged projections,
+    # where it would recompute the whole keyword rule a second time.
+    exploded = with_kw.select("text_id", "url", F.posexplode_outer("keywords").alias("p", "keyword"))
+    return exploded.where(F.col("p").isNotNull()).select(
         "text_id", "url", (F.col("p") + 1).cast("int").alias("pos"), "keyword"
     )
 
