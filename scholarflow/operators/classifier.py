@@ -7,13 +7,12 @@ a co-author of a -- a deterministic negative sample, one per positive.  A
 pair's features are the element-wise product of the two FastRP embeddings
 (symmetric in the pair).  Pairs are split into training and held-out sets
 by a hash of the pair; a logistic regression is fitted on the first and
-scored (area under the ROC curve) on the second.
+scored (area under the ROC curve, by the rank-sum formula) on the second.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +49,21 @@ def training_pairs(coauthors: DataFrame, people: DataFrame) -> DataFrame:
     return pos.unionByName(neg)
 
 
+def area_under_roc(scored: DataFrame) -> float:
+    """AUC of scores ``p`` against 0/1 ``label`` by the rank-sum formula
+    (Mann-Whitney), ranking with a distributed sort; NaN without both classes."""
+    ranked = global_rank(scored, [F.col("p").asc()], "r")
+    row = ranked.agg(
+        F.sum(F.when(F.col("label") == 1.0, F.col("r")).otherwise(0)).alias("rank_sum"),
+        F.sum(F.when(F.col("label") == 1.0, 1).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col("label") == 0.0, 1).otherwise(0)).alias("neg"),
+    ).first()
+    pos, neg = row["pos"] or 0, row["neg"] or 0
+    if pos == 0 or neg == 0:
+        return float("nan")
+    return (row["rank_sum"] - pos * (pos + 1) / 2.0) / (pos * neg)
+
+
 def fit_and_score(
     pairs: DataFrame, emb: DataFrame, candidates: DataFrame, holdout_share: float = 0.2
 ) -> DataFrame:
@@ -63,10 +77,9 @@ def fit_and_score(
     train = data.where(bucket >= holdout_share)
     test = data.where(bucket < holdout_share)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(train)
-    scored_test = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored_test) if (
-        test.select("label").distinct().count() == 2
-    ) else float("nan")
+    auc = area_under_roc(
+        model.transform(test).select(vector_to_array("probability")[1].alias("p"), "label")
+    )
     scored = model.transform(_pair_features(candidates.select("person1", "person2"), emb))
     return scored.select(
         "person1",

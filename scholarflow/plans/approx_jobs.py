@@ -34,7 +34,7 @@ def approx_keyword_frequencies(
     """
     g = load_graph(spark, data_dir)
     papers = g.nodes.where(F.col("label") == PAPER).count()
-    edges = g.edges.where(F.col("rel_type") == HAS_KEYWORD).select(F.col("dst_key").alias("keyword")).persist()
+    edges = g.edges.where(F.col("rel_type") == HAS_KEYWORD).select(F.col("dst_key").alias("keyword"))
     k = S.counters_for(tolerance, edges.count(), papers)
     freq = S.frequent_items(edges, "keyword", k)
     reported = (F.col("est") + F.col("error")).cast("double")

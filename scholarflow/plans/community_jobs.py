@@ -96,7 +96,6 @@ def augmented_edges(
     """The community sub-graph of ``node`` plus predicted collaborations
     among its people (common neighbours over the whole graph > threshold)."""
     g, sub = _subgraph(spark, data_dir, node)
-    sub = sub.persist()
     people = G.subgraph_node_ids(sub).where(F.col("label") == PERSON).select("node_id")
     predicted = L.as_possibly_related(L.bulk_scores(g, people, PERSON, "commonNeighbors", threshold))
     base = sub.select("rel_type", "src_id", "dst_id", F.lit(None).cast("double").alias("weight"))

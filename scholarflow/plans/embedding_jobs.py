@@ -115,7 +115,7 @@ def network_view(
     collaborations among its people and embedding-similar node pairs."""
     g = load_graph(spark, data_dir)
     x = node or focus_node(g) or ""
-    sub = C.community_subgraph(g, lpa_assignment(g), x).persist()
+    sub = C.community_subgraph(g, lpa_assignment(g), x)
     ids = G.subgraph_node_ids(sub)
     people = ids.where(F.col("label") == PERSON).select("node_id")
     predicted = L.as_possibly_related(L.bulk_scores(g, people, PERSON, "commonNeighbors", link_threshold))
@@ -142,7 +142,7 @@ def embedding_link_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     but never co-authored, from a logistic regression on FastRP embeddings
     trained on existing co-authorships; the held-out AUC is attached."""
     g = load_graph(spark, data_dir)
-    emb = M.fastrp(G.full_projection(g), C.node_table(g)).where(F.col("node_id").startswith("Person:")).persist()
+    emb = M.fastrp(G.full_projection(g), C.node_table(g)).where(F.col("node_id").startswith("Person:")).checkpoint(eager=True)
     # Co-authors: people sharing a paper, through the salted shared-neighbour
     # join over AUTHORED edges only.
     authored = PropertyGraph(nodes=g.nodes, edges=g.edges.where(F.col("rel_type") == "AUTHORED"))

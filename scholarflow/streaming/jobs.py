@@ -209,7 +209,7 @@ def stream_new_volumes(spark: SparkSession, data_dir: str, root: str | None = No
     path = table_path(data_dir, "index_pages")
     root = _root(spark, "stream_new_volumes", path, root)
     saved = spark.read.parquet(table_path(data_dir, "saved_files")).select("file_name")
-    stems = E.saved_stems(saved).persist()
+    stems = E.saved_stems(saved)
     log = BatchLog(spark, f"{root}/new")
 
     def append(batch: DataFrame, batch_id: int) -> None:
