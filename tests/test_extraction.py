@@ -69,7 +69,7 @@ def py_keywords(t):
 
 
 # Worked first-page texts (made up for the test).
-F5 = [
+WORKED_TEXTS = [
     ("title\nabstract\nwe study graphs. they are big! really?\n yes\nkeywords\ngraph, spark; louvain2\n1 introduction\nfoo",
      "We study graphs. They are big! Really? Yes", ["graph", "spark", "louvain"]),
     ("abstract: inline text lost\nbody one.two\nkeywords: inline lost, too\nai,  two spaces\nmore;last \nend. stop",
@@ -83,10 +83,10 @@ F5 = [
 
 
 def test_worked_texts(spark):
-    df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(F5)], "i int, text string")
+    df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(WORKED_TEXTS)], "i int, text string")
     rows = X.with_text_fields(df).select("i", F.col("abstract").alias("a"), F.col("keywords").alias("k")).collect()
     got = {r.i: (r.a, r.k) for r in rows}
-    for i, (t, a, k) in enumerate(F5):
+    for i, (t, a, k) in enumerate(WORKED_TEXTS):
         assert got[i] == (py_abstract(t), py_keywords(t))
         if i < 6:
             assert got[i] == (a, k), t
