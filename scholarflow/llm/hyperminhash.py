@@ -20,11 +20,12 @@ from scholarflow.llm.components import connected_components
 from scholarflow.session import ensure_checkpoint_dir
 from scholarflow.sources.tables import read_table
 
-REGISTERS = 128
+REGISTERS = 256
 MANTISSA_BITS = 10
-#: Registers in a band.  Two sets alike at 0.8 agree in a band with chance 0.41,
-#: and so miss each other in all 32 bands once in 20 million times.
-BAND = 4
+#: Registers in a band.  Two sets alike at 0.8 agree in a band with chance 0.26, and
+#: so miss each other in all 42 bands three times in a million.  Shorter bands would
+#: hardly find more, but bring together many texts that share one common line.
+BAND = 6
 #: Standard deviations by which an estimate may fall short before a pair is
 #: given up without looking at its full sets.
 SLACK = 5
@@ -121,19 +122,22 @@ def _shingles(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _bands(sketches: DataFrame) -> DataFrame:
-    """A row for each band of each sketch: id and a key of band and registers."""
+    """A row for each band of each sketch: id, set size, and a key of band and registers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = REGISTERS // BAND
         for batch in batches:
             if not batch.num_rows:
                 continue
-            table = np.frombuffer(b"".join(batch.column("registers").to_pylist()), _U).reshape(-1, bands)
-            keys = mix(table ^ mix(np.arange(1, bands + 1, dtype=_U)))
-            ids = np.repeat(batch.column("id").to_numpy(), bands)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.ravel().view(np.int64))], ["id", "band"])
+            table = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            table = table[:, : bands * BAND].reshape(-1, bands, BAND).astype(_U)
+            keys = np.broadcast_to(np.arange(1, bands + 1, dtype=_U), table.shape[:2])
+            for k in range(BAND):
+                keys = mix(keys + table[:, :, k])
+            ids, sizes = (pa.array(np.repeat(batch.column(c).to_numpy(), bands)) for c in ("id", "n_shingles"))
+            yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(keys.ravel().view(np.int64))], ["id", "size", "band"])
 
-    return sketches.select("id", "registers").mapInArrow(run, "id long, band long")
+    return sketches.select("id", "n_shingles", "registers").mapInArrow(run, "id long, size long, band long")
 
 
 def _linked(pairs: DataFrame, percent: int) -> DataFrame:
@@ -219,9 +223,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: in
     for turn in range(hubs):
         placed = members.join(label, "id")
         # The member with the smallest hash is the hub, another one each time.
-        rank = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "label")
+        rank = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "label", "size")
         hub = placed.groupBy("band").agg(F.min(rank).alias("hub"))
-        pairs = placed.join(hub, "band").where("label <> hub.label").select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
+        alike = F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent
+        pairs = placed.join(hub, "band").where("label <> hub.label").where(alike).select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
         found = _linked(
             pairs.join(one, "a").join(full.withColumnRenamed("id", "b"), "b").select("a", "a_size", "a_registers", "a_set", F.array("doc").alias("others")),
             percent,
@@ -230,21 +235,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: in
         label = _labels(candidates, links)
 
     # Any two groups that still share a band are compared: the members of the one with
-    # fewer in that band with all of the other.
+    # fewer in that band with all of the other, if their sizes allow a link.
     placed = members.join(label, "id")
-    groups = placed.groupBy("band", "label").agg(F.count("*").alias("n"))
+    groups = placed.groupBy("band", "label").agg(F.count("*").alias("n"), F.min("size").alias("low"), F.max("size").alias("high"))
     apart = groups.groupBy("band").agg(F.count("*").alias("groups")).where("groups > 1").select("band")
     groups = groups.join(apart, "band")
-    other = groups.select("band", F.col("label").alias("other"), F.col("n").alias("m"))
+    other = groups.select("band", F.col("label").alias("other"), F.col("n").alias("m"), "low", "high")
+    alike = (F.col("size") * 100 >= F.col("low") * percent) & (F.col("high") * 100 >= F.col("size") * percent)
     asks = (
-        placed.join(groups, ["band", "label"])
+        placed.join(groups.drop("low", "high"), ["band", "label"])
         .join(other, "band")
         .where("label <> other and (n < m or (n = m and label < other))")
+        .where(alike)
         .select(F.col("id").alias("a"), "other")
         .distinct()
     )
     blocks = _blocks(full.join(label, "id").join(asks.select(F.col("other").alias("label")).distinct(), "label", "left_semi"), block)
-    found = _linked(asks.join(blocks, "other").join(one, "a").select("a", "a_size", "a_registers", "a_set", "others"), percent)
+    # The blocks come last, so that no row that holds one is moved again.
+    found = _linked(asks.join(one, "a").join(blocks, "other").select("a", "a_size", "a_registers", "a_set", "others"), percent)
     label = _labels(candidates, links.unionByName(found).checkpoint())
 
     group = sets.join(label, "id", "left").select(*digest, F.coalesce("label", "id").alias("component_id"))
