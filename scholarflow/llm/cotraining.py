@@ -24,9 +24,9 @@ TEXT_BITS = 18
 STEPS = 12
 #: How clearly a word must tell good from bad documents to count.
 CLEAR = 2.5
-#: Labelled documents that the classifiers are fitted on at most, and unlabelled
-#: ones that they may label for each other.
-LABELLED, UNLABELLED = 12_000, 2000
+#: Labelled documents that the classifiers are fitted on at most, half of them good,
+#: and unlabelled ones that they may label for each other.
+LABELLED, UNLABELLED = 6000, 1000
 
 _U = np.uint64
 _LAYOUT = 10
@@ -67,7 +67,7 @@ def layout_features(words: Words, raw: np.ndarray, docs: np.ndarray, metadata: l
 def fit_logistic(index: np.ndarray, value: np.ndarray, offsets: np.ndarray, target: np.ndarray, size: int, steps: int = 300) -> np.ndarray:
     """Weights and, last, the bias of a logistic regression on sparse rows."""
     model = np.zeros(size + 1)
-    row = np.repeat(np.arange(len(target)), np.diff(offsets))
+    row = np.repeat(np.arange(len(target), dtype=np.int32), np.diff(offsets))
     seen = np.full(size + 1, 1e-8)
     for _ in range(steps):
         score = np.bincount(row, model[index] * value, len(target)) + model[-1]
@@ -94,7 +94,7 @@ class View:
         return type(self)(self.index[at], self.value[at], offsets, self.size)
 
     def score(self, model: np.ndarray) -> np.ndarray:
-        row = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+        row = np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int32), np.diff(self.offsets))
         return np.bincount(row, model[self.index] * self.value, len(self.offsets) - 1) + model[-1]
 
 
@@ -149,11 +149,12 @@ def _stepped(layout: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return steps + np.arange(layout.shape[1]) * (STEPS + 1)
 
 
-def co_train(text: TextView, layout: np.ndarray, target: np.ndarray, rounds: int = 2, sure: float = 0.98) -> Judge:
+def co_train(text: TextView, layout: np.ndarray, target: np.ndarray, share: float, rounds: int = 2, sure: float = 0.98) -> Judge:
     """Fit both views; ``target`` is 1, 0 or, where unlabelled, NaN.
 
     A fifth of the labelled rows is held back to calibrate the scores and to
-    learn how to combine them.
+    learn how to combine them.  ``share`` is the share of good documents among
+    all labelled ones, which the sample needn't have.
     """
     edges = np.quantile(layout, np.linspace(0, 1, STEPS + 2)[1:-1], axis=0).T
     steps = _stepped(layout, edges)
@@ -178,6 +179,8 @@ def co_train(text: TextView, layout: np.ndarray, target: np.ndarray, rounds: int
     scores = np.stack([squash(view.score(model)[held]) for view, model in zip(views, models)], axis=1)
     n = len(held)
     blend = fit_logistic(np.tile([0, 1], n), scores.ravel(), np.arange(n + 1) * 2, target[held], 2)
+    odds = lambda p: np.log(max(p, 1e-6) / max(1 - p, 1e-6))
+    blend[2] += odds(share) - odds(target[held].mean())
     return Judge(models[0].astype(np.float32), models[1].astype(np.float32), edges, blend)
 
 
@@ -200,12 +203,15 @@ def hash_name(name: str) -> float:
     return float(mix(np.array([np.bitwise_xor.reduce(mix(value + np.arange(8, dtype=np.uint64)))]))[0] >> _U(40)) / (1 << 24)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -> tuple[TextView, np.ndarray, np.ndarray]:
+def _sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -> tuple[TextView, np.ndarray, np.ndarray, float]:
     """Features of a bounded sample of documents, chosen by hash, and their labels."""
     marked = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
     some = lambda share: F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, share))
-    n_marked, n = marked.count(), docs.count()
-    chosen = marked.where(some(labelled / max(1, n_marked)))
+    sizes, n = dict(marked.groupBy("good").count().collect()), docs.count()
+    # Rejects are rarer, so they are taken more often; the judge allows for it.
+    chosen = marked.where(some(0))
+    for good, size in sizes.items():
+        chosen = chosen.unionByName(marked.where(F.col("good") == good).where(some(labelled / 2 / size)))
     ids = docs.select("doc_id").where(some((labelled + unlabelled) / max(1, n)))
     free = ids.join(marked, "doc_id", "left_anti").select("doc_id", F.lit(None).cast("int").alias("good")).limit(unlabelled)
     rows = docs.join(F.broadcast(chosen.unionByName(free)), "doc_id")  # bounded by the two limits
@@ -223,10 +229,12 @@ def _sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int)
 
     found = rows.select("text", "source", "lang", "good").mapInArrow(run, "index binary, value binary, layout binary, good double").toArrow()
     parts = [found.column(c).to_pylist() for c in ("index", "value", "layout")]
-    index, value, layout = (np.frombuffer(b"".join(p), t) for p, t in zip(parts, (np.int32, np.float32, np.float32)))
-    offsets = np.append(0, np.cumsum([len(x) // 4 for x in parts[0]])).astype(np.int64)
     good = found.column("good").to_numpy().astype(np.float64)
-    return TextView(index.astype(np.int64), value, offsets, 1 << TEXT_BITS), layout.reshape(-1, _LAYOUT), good
+    del found
+    offsets = np.append(0, np.cumsum([len(x) // 4 for x in parts[0]])).astype(np.int64)
+    index, value, layout = (np.frombuffer(b"".join(p), t) for p, t in zip(parts, (np.int32, np.float32, np.float32)))
+    share = sizes.get(1, 0) / max(1, sum(sizes.values()))
+    return TextView(index, value, offsets, 1 << TEXT_BITS), layout.reshape(-1, _LAYOUT), good, share
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED, least: float = 0.5) -> DataFrame:
@@ -240,11 +248,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
     language counts as an empty one.  Repeated rows are judged alike.  Without labels of
     both kinds nothing can be told apart, and all are accepted with a null score.
     """
-    text, layout, good = _sample(docs, labels, labelled, unlabelled)
+    text, layout, good, share = _sample(docs, labels, labelled, unlabelled)
     kept = [f for f in docs.schema.fields if f.name not in ("quality", "accepted")]
     if len(np.unique(good[~np.isnan(good)])) < 2:
         return docs.select(*(f"`{f.name}`" for f in kept), F.lit(None).cast("double").alias("quality"), F.lit(True).alias("accepted"))
-    model = docs.sparkSession.sparkContext.broadcast(co_train(text, layout, good))
+    model = docs.sparkSession.sparkContext.broadcast(co_train(text, layout, good, share))
     names = [*(f.name for f in kept), "quality", "accepted"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "quality double, accepted boolean"])
 
