@@ -214,7 +214,7 @@ def _sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int)
         chosen = chosen.unionByName(marked.where(F.col("good") == good).where(some(labelled / 2 / size)))
     ids = docs.select("doc_id").where(some((labelled + unlabelled) / max(1, n)))
     free = ids.join(marked, "doc_id", "left_anti").select("doc_id", F.lit(None).cast("int").alias("good")).limit(unlabelled)
-    rows = docs.join(F.broadcast(chosen.unionByName(free)), "doc_id")  # bounded by the two limits
+    rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen.unionByName(free)), "doc_id")  # bounded by the two limits
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.llm.bytetext import Words, binary_column, mix, shingle_sets, slices
 from scholarflow.llm.components import connected_components
-from scholarflow.session import ensure_checkpoint_dir
+from scholarflow.session import ensure_checkpoint_dir, shuffle_partitions
 from scholarflow.sources.tables import read_table
 
 REGISTERS = 256
@@ -28,7 +28,7 @@ MANTISSA_BITS = 10
 BAND = 6
 #: Standard deviations by which an estimate may fall short before a pair is
 #: given up without looking at its full sets.
-SLACK = 5
+SLACK = 4
 
 _U = np.uint64
 _BUCKET_BITS = REGISTERS.bit_length() - 1
@@ -141,47 +141,59 @@ def _bands(sketches: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, percent: int) -> DataFrame:
-    """Of rows with one set and a list of others, the ids whose sets are alike.
+    """Links between two lists of sets, ``ones`` and ``others``, in each row.
 
-    Expects a, a_size, a_registers, a_set and ``others``, a list of the same
-    fields.  Sizes rule out most pairs, registers most of the rest; the full sets
-    of those left are compared.  Returns each first link of ``a``, for one is
-    enough to join it to what the others belong to.
+    Sizes rule out most pairs, registers most of the rest; the full sets of those
+    left are compared.  Two groups need one link only, so once it is found their
+    other members are not compared.
     """
     share = percent / 100
     least = share - SLACK * (share * (1 - share) / REGISTERS) ** 0.5
 
+    def side(lists: pa.Array, row: int) -> tuple:
+        docs = lists[row].values
+        table = np.frombuffer(b"".join(docs.field("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        return docs.field("id").to_pylist(), docs.field("label").to_pylist(), docs.field("size").to_numpy(), table, docs.field("set")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found_a, found_b = [], []
+            found: list[tuple[int, int]] = []
             for row in range(batch.num_rows):
-                size, others = batch.column("a_size")[row].as_py(), batch.column("others")[row].values
-                sizes = others.field("size").to_numpy()
-                near = (100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)).nonzero()[0]
-                if not len(near):
-                    continue
-                own = np.frombuffer(batch.column("a_registers")[row].as_buffer(), np.uint16)
-                tables = others.field("registers").take(pa.array(near)).to_pylist()
-                theirs = np.frombuffer(b"".join(tables), np.uint16).reshape(-1, REGISTERS)
-                guess = estimate(theirs, own[None, :], sizes[near], np.full(len(near), size))
-                own_set = np.frombuffer(batch.column("a_set")[row].as_buffer(), _U)
-                sets = others.field("set")
-                for k in np.argsort(-guess, kind="stable"):
-                    if guess[k] < least:
-                        break
-                    other = np.frombuffer(sets[int(near[k])].as_buffer(), _U)
-                    at = np.minimum(np.searchsorted(own_set, other), len(own_set) - 1)
-                    common = int((own_set[at] == other).sum())
-                    if 100 * common >= percent * (len(own_set) + len(other) - common):
-                        found_a.append(batch.column("a")[row].as_py())
-                        found_b.append(others.field("id")[int(near[k])].as_py())
-                        break
-            yield pa.RecordBatch.from_arrays([pa.array(found_a, pa.int64()), pa.array(found_b, pa.int64())], ["a", "b"])
-
-    return pairs.mapInArrow(run, "a long, b long")
-
-
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: int = 2, block: int = 64) -> DataFrame:
+                ids, labels, sizes, tables, sets = side(batch.column("ones"), row)
+                their_ids, their_labels, their_sizes, their_tables, their_sets = side(batch.column("others"), row)
+                group = {label: label for label in (*labels, *their_labels)}
+
+                def top(label: int) -> int:
+                    while group[label] != label:
+                        group[label] = label = group[group[label]]
+                    return label
+
+                for i, size in enumerate(sizes.tolist()):
+                    near = np.flatnonzero(100 * np.minimum(size, their_sizes) >= percent * np.maximum(size, their_sizes))
+                    if not len(near):
+                        continue
+                    guess = estimate(their_tables[near], tables[i], their_sizes[near], np.full(len(near), size))
+                    own = None
+                    for k in np.argsort(-guess, kind="stable").tolist():
+                        if guess[k] < least:
+                            break
+                        j = int(near[k])
+                        if top(labels[i]) == top(their_labels[j]):
+                            continue
+                        own = np.frombuffer(sets[i].as_buffer(), _U) if own is None else own
+                        other = np.frombuffer(their_sets[j].as_buffer(), _U)
+                        at = np.minimum(np.searchsorted(own, other), len(own) - 1)
+                        common = int((own[at] == other).sum())
+                        if 100 * common >= percent * (len(own) + len(other) - common):
+                            found.append((ids[i], their_ids[j]))
+                            group[top(labels[i])] = top(their_labels[j])
+            ends = [pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
+
+    return pairs.select("ones", "others").mapInArrow(run, "a long, b long")
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: int = 2, block: int = 64, crowd: int = 256) -> DataFrame:
     """Group texts whose sets of ``words``-word shingles overlap by ``percent``.
 
     Expects ``doc_id`` and ``text``; other columns are ignored.  Returns for
@@ -192,9 +204,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: in
 
     Equal sets count once from the start.  A band that many sets share is not
     expanded into its pairs: in ``hubs`` passes each member is compared with
-    one member only, which joins most of a group.  What is still apart is then
-    compared with the whole groups it met, in blocks of ``block`` sets, and one
-    link found is enough.  No band and no group is cut short.
+    one member only, which joins most of a group.  Groups that still meet in a
+    band are then compared in full.  Where more than ``crowd`` groups meet, all
+    that such bands connect is compared in blocks of ``block`` sets, which are
+    dealt over the tasks.  No band and no group is cut short.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sketches = sketch(docs, words).checkpoint()
@@ -213,11 +226,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: in
         _shingles(docs.join(candidates.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), words)
         .dropDuplicates(["id"])
         .join(sets.select("id", F.col("n_shingles").alias("size"), "registers"), "id")
-        .select("id", F.struct("id", "size", "registers", F.col("shingles").alias("set")).alias("doc"))
+        .select("id", "size", "registers", F.col("shingles").alias("set"))
         .checkpoint()
     )
-    one = full.select(F.col("id").alias("a"), F.col("doc.size").alias("a_size"), F.col("doc.registers").alias("a_registers"), F.col("doc.set").alias("a_set"))
-
     label = candidates.select("id", F.col("id").alias("label"))
     links = None
     for turn in range(hubs):
@@ -227,33 +238,34 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: in
         hub = placed.groupBy("band").agg(F.min(rank).alias("hub"))
         alike = F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent
         pairs = placed.join(hub, "band").where("label <> hub.label").where(alike).select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
-        found = _linked(
-            pairs.join(one, "a").join(full.withColumnRenamed("id", "b"), "b").select("a", "a_size", "a_registers", "a_set", F.array("doc").alias("others")),
-            percent,
-        )
+        docs_now = full.join(label, "id").select("id", F.array(F.struct(*full.columns, "label")).alias("docs"))
+        ones, others = (docs_now.select(F.col("id").alias(k), F.col("docs").alias(v)) for k, v in (("a", "ones"), ("b", "others")))
+        found = _linked(pairs.join(ones, "a").join(others, "b"), percent)
         links = (found if links is None else links.unionByName(found)).checkpoint()
         label = _labels(candidates, links)
 
-    # Any two groups that still share a band are compared: the members of the one with
-    # fewer in that band with all of the other, if their sizes allow a link.
+    # Groups that still share a band, and whose sizes there allow a link.
     placed = members.join(label, "id")
-    groups = placed.groupBy("band", "label").agg(F.count("*").alias("n"), F.min("size").alias("low"), F.max("size").alias("high"))
-    apart = groups.groupBy("band").agg(F.count("*").alias("groups")).where("groups > 1").select("band")
-    groups = groups.join(apart, "band")
-    other = groups.select("band", F.col("label").alias("other"), F.col("n").alias("m"), "low", "high")
-    alike = (F.col("size") * 100 >= F.col("low") * percent) & (F.col("high") * 100 >= F.col("size") * percent)
-    asks = (
-        placed.join(groups.drop("low", "high"), ["band", "label"])
-        .join(other, "band")
-        .where("label <> other and (n < m or (n = m and label < other))")
-        .where(alike)
-        .select(F.col("id").alias("a"), "other")
-        .distinct()
-    )
-    blocks = _blocks(full.join(label, "id").join(asks.select(F.col("other").alias("label")).distinct(), "label", "left_semi"), block)
-    # The blocks come last, so that no row that holds one is moved again.
-    found = _linked(asks.join(one, "a").join(blocks, "other").select("a", "a_size", "a_registers", "a_set", "others"), percent)
-    label = _labels(candidates, links.unionByName(found).checkpoint())
+    groups = placed.groupBy("band", "label").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    meets = groups.groupBy("band").agg(F.count("*").alias("groups")).where("groups > 1").checkpoint()
+    few = groups.join(meets.where(F.col("groups") <= crowd).select("band"), "band")
+    other = few.select("band", *[F.col(c).alias(f"other_{c}") for c in ("label", "low", "high")])
+    alike = (F.col("high") * 100 >= F.col("other_low") * percent) & (F.col("other_high") * 100 >= F.col("low") * percent)
+    pairs = few.join(other, "band").where("label < other_label").where(alike).select(F.col("label").alias("x"), F.col("other_label").alias("y")).distinct()
+    labelled = full.join(label, "id")
+    blocks = _blocks(labelled.join(pairs.select(F.explode(F.array("x", "y")).alias("label")).distinct(), "label", "left_semi"), "label", block)
+    ones, others = (blocks.select(F.col("label").alias(k), F.col("docs").alias(v)) for k, v in (("x", "ones"), ("y", "others")))
+    links = links.unionByName(_linked(pairs.join(ones, "x").join(others, "y"), percent))
+
+    # Where many groups meet, their pairs would be too many rows: blocks are paired instead.
+    packed = placed.join(meets.where(F.col("groups") > crowd).select("band"), "band")
+    hub = packed.groupBy("band").agg(F.min("id").alias("b"))
+    crowds = _labels(packed.select("id").distinct(), packed.join(hub, "band").select(F.col("id").alias("a"), "b"))
+    blocks = _blocks(labelled.join(crowds.withColumnRenamed("label", "crowd"), "id"), "crowd", block).checkpoint()
+    others = blocks.select("crowd", F.col("slot").alias("other_slot"), F.col("docs").alias("others"))
+    turns = blocks.withColumnRenamed("docs", "ones").join(others, "crowd").where("slot <= other_slot")
+    links = links.unionByName(_linked(turns.repartition(shuffle_partitions(docs.sparkSession)), percent))
+    label = _labels(candidates, links.checkpoint())
 
     group = sets.join(label, "id", "left").select(*digest, F.coalesce("label", "id").alias("component_id"))
     same = [sketches[c] == group[c] for c in digest]
@@ -270,16 +282,12 @@ def _labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("label")).checkpoint()
 
 
-def _blocks(placed: DataFrame, block: int) -> DataFrame:
-    """The members of each group in lists of about ``block``."""
-    size = placed.groupBy("label").agg(F.count("*").alias("members"))
-    slot = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / block))
-    return (
-        placed.join(size, "label")
-        .groupBy(F.col("label").alias("other"), slot.alias("slot"))
-        .agg(F.collect_list("doc").alias("others"))
-        .drop("slot")
-    )
+def _blocks(placed: DataFrame, key: str, block: int) -> DataFrame:
+    """The sets under each key in lists of about ``block``, numbered by slot."""
+    size = placed.groupBy(key).agg(F.count("*").alias("members"))
+    slot = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / block)).alias("slot")
+    doc = F.struct("id", "size", "registers", "set", "label")
+    return placed.join(size, key).groupBy(key, slot).agg(F.collect_list(doc).alias("docs"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
