@@ -18,14 +18,15 @@ _NUMERIC_REF = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
 
 def class_attr(cls: str) -> str:
     """Regex for a class attribute whose class list contains ``cls`` exactly."""
-    return r"""\bclass\s*=\s*["'](?:[^"']*\s)?""" + cls + r"""(?:\s[^"']*)?["']"""
+    return r"""\b(?i:class)\s*=\s*["'](?:[^"']*\s)?""" + cls + r"""(?:\s[^"']*)?["']"""
 
 
 def element_pattern(tag: str, cls: str | None = None) -> str:
     """Regex capturing the content of a ``tag`` element (up to its first
-    closing tag), optionally only one whose class list contains ``cls``."""
+    closing tag), optionally only one whose class list contains ``cls``, in
+    exactly that case."""
     attrs = r"[^>]*" if cls is None else r"[^>]*?" + class_attr(cls) + r"[^>]*"
-    return r"(?is)<" + tag + r"\b" + attrs + r">(.*?)</" + tag + r"\s*>"
+    return r"(?s)<(?i:" + tag + r")\b" + attrs + r">(.*?)</(?i:" + tag + r")\s*>"
 
 
 def decode_entities(s: Column) -> Column:
@@ -107,6 +108,7 @@ def list_items(fragment: Column) -> Column:
 
 def anchor_names(html: Column, prefix: str) -> Column:
     """Every ``name`` attribute value of an ``<a>`` tag that starts with
-    ``prefix`` (case-sensitive), in document order, repeats kept."""
-    pattern = r"""<[aA]\s(?:[^>]*?\s)?[nN][aA][mM][eE]\s*=\s*"(""" + prefix + r"""[^"]*)\""""
+    ``prefix`` (case-sensitive), in any quotes or none, in document order,
+    repeats kept."""
+    pattern = r"""<[aA]\s(?:[^>]*?\s)?[nN][aA][mM][eE]\s*=\s*["']?(""" + prefix + r"""[^"'\s>]*)"""
     return F.regexp_extract_all(html, F.lit(pattern), 1)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scholarflow.session import ensure_checkpoint_dir
 from scholarflow.model import AUTHORED, CONTAINS, EDITED, HAS_KEYWORD, KEYWORD, PAPER, PERSON, VOLUME
 from scholarflow.operators.ingest import PropertyGraph
 
@@ -72,24 +73,23 @@ def _ranked(counts: DataFrame, count_name: str) -> DataFrame:
 def global_rank(df: DataFrame, order, rank_col: str) -> DataFrame:
     """1-based position of each row in a total order, computed distributed.
 
-    The rows are range-partitioned and sorted by the order; each partition
-    numbers its rows locally, and the offsets of earlier partitions (one
-    small row per partition) are added.  No task sees more than its range.
+    The rows are range-partitioned and sorted by the order, and each notes its
+    partition and place.  That copy is stored once in the shared folder; both
+    the partitions' sizes and the result come from it, so they always agree.
     """
-    sorted_df = df.orderBy(*order)
-    with_part = sorted_df.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id()
+    ensure_checkpoint_dir(df.sparkSession)
+    # monotonically_increasing_id is (partition << 33) + place in the partition.
+    placed = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    with_part = placed.withColumns(
+        {"_part": F.shiftright("_id", 33), "_pos": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}
     )
-    # monotonically_increasing_id is (partition << 33) + position within the
-    # partition, so the local position is the low 33 bits.
-    with_part = with_part.withColumn("_pos", F.col("_local").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
     return (
         with_part.join(F.broadcast(offsets), "_part")
         .withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
-        .drop("_part", "_local", "_pos", "_offset")
+        .drop("_id", "_part", "_pos", "_offset")
     )
 
 
@@ -144,4 +144,4 @@ def paper_search(graph: PropertyGraph, term: str | None = None, n: int = 25) ->
         "year",
         "abstract",
         F.coalesce(F.col("authors"), F.array().cast("array<string>")).alias("authors"),
-    )
+    ).orderBy(F.col("year").desc_nulls_first(), F.col("url").asc())

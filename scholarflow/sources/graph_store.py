@@ -74,8 +74,10 @@ class GraphStore:
         if not committed:
             return None
         folder = f"{self.root}/{committed[-1][1]}"
-        nodes = self.spark.read.parquet(f"{folder}/nodes").select(*NODE_COLUMNS)
-        edges = self.spark.read.parquet(f"{folder}/edges").select(*EDGE_COLUMNS)
+        # A snapshot without rows has no file that could name its columns.
+        schemas = [", ".join(f"{c} {'timestamp' if c == 'version' else 'string'}" for c in columns) for columns in (NODE_COLUMNS, EDGE_COLUMNS)]
+        nodes = self.spark.read.schema(schemas[0]).parquet(f"{folder}/nodes").select(*NODE_COLUMNS)
+        edges = self.spark.read.schema(schemas[1]).parquet(f"{folder}/edges").select(*EDGE_COLUMNS)
         return PropertyGraph(nodes=nodes, edges=edges)
 
     def upsert(
