@@ -193,7 +193,7 @@ def _linked(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.select("ones", "others").mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: int = 2, block: int = 64, crowd: int = 256) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: int = 2, block: int = 256, crowd: int = 64) -> DataFrame:
     """Group texts whose sets of ``words``-word shingles overlap by ``percent``.
 
     Expects ``doc_id`` and ``text``; other columns are ignored.  Returns for
@@ -251,7 +251,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: in
     few = groups.join(meets.where(F.col("groups") <= crowd).select("band"), "band")
     other = few.select("band", *[F.col(c).alias(f"other_{c}") for c in ("label", "low", "high")])
     alike = (F.col("high") * 100 >= F.col("other_low") * percent) & (F.col("other_high") * 100 >= F.col("low") * percent)
-    pairs = few.join(other, "band").where("label < other_label").where(alike).select(F.col("label").alias("x"), F.col("other_label").alias("y")).distinct()
+    pairs = few.join(other, "band").where("label < other_label").where(alike).select("label", "other_label").distinct()
+    # The smaller group is joined first, so that no row with a large one is moved again.
+    total = label.groupBy("label").agg(F.count("*").alias("n"))
+    pairs = pairs.join(total, "label").join(total.select(F.col("label").alias("other_label"), F.col("n").alias("m")), "other_label")
+    ends = [F.when(F.col("n") <= F.col("m"), F.col(a)).otherwise(F.col(b)).alias(k) for k, a, b in (("x", "label", "other_label"), ("y", "other_label", "label"))]
+    pairs = pairs.select(*ends).checkpoint()
     labelled = full.join(label, "id")
     blocks = _blocks(labelled.join(pairs.select(F.explode(F.array("x", "y")).alias("label")).distinct(), "label", "left_semi"), "label", block)
     ones, others = (blocks.select(F.col("label").alias(k), F.col("docs").alias(v)) for k, v in (("x", "ones"), ("y", "others")))
