@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarflow.session import ensure_checkpoint_dir
+from scholarflow.session import fresh_scratch_path
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The same rows, written to the shared folder and read from there.
+
+    That cuts the lineage.  Unlike a checkpoint, the table doesn't carry on what the
+    optimizer had derived about its columns, which multiplies in a loop of joins.
+    """
+    path = fresh_scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,24 +27,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     followed from first to last.  Partial aggregation keeps a node with very
     many links from gathering in one task.  Only row counts reach the driver.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    links = links.select("a", "b").where("a <> b").distinct().checkpoint()
+    links = stored(links.select("a", "b").where("a <> b").distinct())
     label = None
     while True:
         ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        pointer = ends.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("to")).checkpoint()
+        pointer = stored(ends.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("to")))
         if label is None:
             label = pointer
         else:
             then = pointer.select(F.col("node").alias("to"), F.col("to").alias("then"))
             label = label.join(then, "to", "left").select("node", F.coalesce("then", "to").alias("to"))
-        links = (
+        links = stored(
             links.join(pointer.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
             .join(pointer.select(F.col("node").alias("b"), F.col("to").alias("y")), "b")
             .where("x <> y")
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
             .distinct()
-            .checkpoint()
         )
         if links.isEmpty():
             return label.select("node", F.col("to").alias("component"))

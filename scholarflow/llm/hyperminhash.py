@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarflow.llm.bytetext import Words, binary_column, mix, shingle_sets, slices
-from scholarflow.llm.components import connected_components
-from scholarflow.session import ensure_checkpoint_dir, shuffle_partitions
+from scholarflow.llm.components import connected_components, stored
+from scholarflow.session import shuffle_partitions
 from scholarflow.sources.tables import read_table
 
 REGISTERS = 256
@@ -153,7 +153,7 @@ def _linked(pairs: DataFrame, percent: int) -> DataFrame:
     def side(lists: pa.Array, row: int) -> tuple:
         docs = lists[row].values
         table = np.frombuffer(b"".join(docs.field("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        return docs.field("id").to_pylist(), docs.field("label").to_pylist(), docs.field("size").to_numpy(), table, docs.field("set")
+        return docs.field("id").to_pylist(), docs.field("label").to_numpy(), docs.field("size").to_numpy(), table, docs.field("set")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,7 +161,7 @@ def _linked(pairs: DataFrame, percent: int) -> DataFrame:
             for row in range(batch.num_rows):
                 ids, labels, sizes, tables, sets = side(batch.column("ones"), row)
                 their_ids, their_labels, their_sizes, their_tables, their_sets = side(batch.column("others"), row)
-                group = {label: label for label in (*labels, *their_labels)}
+                group = {label: label for label in (*labels.tolist(), *their_labels.tolist())}
 
                 def top(label: int) -> int:
                     while group[label] != label:
@@ -169,7 +169,8 @@ def _linked(pairs: DataFrame, percent: int) -> DataFrame:
                     return label
 
                 for i, size in enumerate(sizes.tolist()):
-                    near = np.flatnonzero(100 * np.minimum(size, their_sizes) >= percent * np.maximum(size, their_sizes))
+                    alike = 100 * np.minimum(size, their_sizes) >= percent * np.maximum(size, their_sizes)
+                    near = np.flatnonzero(alike & (their_labels != labels[i]))
                     if not len(near):
                         continue
                     guess = estimate(their_tables[near], tables[i], their_sizes[near], np.full(len(near), size))
@@ -193,6 +194,38 @@ def _linked(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.select("ones", "others").mapInArrow(run, "a long, b long")
 
 
+def _promising(pairs: DataFrame, percent: int) -> DataFrame:
+    """The rows whose lists ``ones`` and ``others`` hold a possible link between two groups.
+
+    Sizes and registers decide, so the full sets needn't be there.  Returns the
+    other columns, which are whole numbers.
+    """
+    share = percent / 100
+    least = share - SLACK * (share * (1 - share) / REGISTERS) ** 0.5
+    keys = [c for c in pairs.columns if c not in ("ones", "others")]
+
+    def side(lists: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        docs = lists[row].values
+        table = np.frombuffer(b"".join(docs.field("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        return docs.field("label").to_numpy(), docs.field("size").to_numpy(), table
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.zeros(batch.num_rows, bool)
+            for row in range(batch.num_rows):
+                labels, sizes, tables = side(batch.column("ones"), row)
+                their_labels, their_sizes, their_tables = side(batch.column("others"), row)
+                for label, size, table in zip(labels, sizes, tables):
+                    alike = 100 * np.minimum(size, their_sizes) >= percent * np.maximum(size, their_sizes)
+                    near = np.flatnonzero(alike & (their_labels != label))
+                    if len(near) and (estimate(their_tables[near], table, their_sizes[near], np.full(len(near), size)) >= least).any():
+                        keep[row] = True
+                        break
+            yield batch.select(keys).filter(pa.array(keep))
+
+    return pairs.select(*keys, "ones", "others").mapInArrow(run, pairs.select(*keys).schema)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: int = 2, block: int = 256, crowd: int = 64) -> DataFrame:
     """Group texts whose sets of ``words``-word shingles overlap by ``percent``.
 
@@ -203,51 +236,60 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: in
     belongs to its text's group, but is never the one kept.
 
     Equal sets count once from the start.  A band that many sets share is not
-    expanded into its pairs: in ``hubs`` passes each member is compared with
-    one member only, which joins most of a group.  Groups that still meet in a
-    band are then compared in full.  Where more than ``crowd`` groups meet, all
-    that such bands connect is compared in blocks of ``block`` sets, which are
-    dealt over the tasks.  No band and no group is cut short.
+    expanded into its pairs: in ``hubs`` passes each member is compared with one
+    central member of its bands, which joins most of a group.  Groups that still
+    meet in a band are then compared in full.  Where more than ``crowd`` groups
+    meet, all that such bands connect is compared in blocks of ``block`` sets,
+    which are dealt over the tasks.  No band and no group is cut short.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    sketches = sketch(docs, words).checkpoint()
+    sketches = stored(sketch(docs, words))
     digest = ["digest1", "digest2", "n_shingles"]
-    sets = (
+    sets = stored(
         sketches.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*digest)
         .agg(F.min("doc_id").alias("id"), F.first("registers").alias("registers"))
-        .checkpoint()
     )
     banded = _bands(sets)
     crowded = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = banded.join(crowded, "band").checkpoint()
+    members = stored(banded.join(crowded, "band"))
     candidates = members.select("id").distinct()
-    full = (
+    full = stored(
         _shingles(docs.join(candidates.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"), words)
         .dropDuplicates(["id"])
         .join(sets.select("id", F.col("n_shingles").alias("size"), "registers"), "id")
         .select("id", "size", "registers", F.col("shingles").alias("set"))
-        .checkpoint()
     )
     label = candidates.select("id", F.col("id").alias("label"))
-    links = None
-    for turn in range(hubs):
+    links = used = None
+    for _ in range(hubs):
         placed = members.join(label, "id")
-        # The member with the smallest hash is the hub, another one each time.
-        rank = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "label", "size")
-        hub = placed.groupBy("band").agg(F.min(rank).alias("hub"))
+        # Each band's hub is the member that meets most sets of other groups over all its
+        # bands: the text from which many copies were made meets more than any copy does.
+        here = placed.groupBy("band", "label").agg(F.count("*").alias("own"))
+        there = here.groupBy("band").agg(F.sum("own").alias("all")).join(here, "band").select("band", "label", (F.col("all") - F.col("own")).alias("others"))
+        placed = stored(placed.join(there.where("others > 0"), ["band", "label"]))
+        weight = placed.groupBy("id").agg(F.sum("others").alias("met"))
+        if used is not None:
+            weight = weight.join(used, "id", "left_anti")
+        rank = F.struct("met", F.xxhash64("id").alias("h"), "id", "label", "size")
+        hub = stored(placed.join(weight, "id").groupBy("band").agg(F.max(rank).alias("hub")))
+        now = hub.select("hub.id").distinct()
+        used = now if used is None else used.unionByName(now)
         alike = F.least("size", "hub.size") * 100 >= F.greatest("size", "hub.size") * percent
-        pairs = placed.join(hub, "band").where("label <> hub.label").where(alike).select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
+        met = placed.join(hub, "band").where("label <> hub.label").where(alike).groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+        # Of several hubs, a member is compared with the one that it meets in most bands.
+        pairs = met.agg(F.count("*").alias("bands")).groupBy("a").agg(F.max(F.struct("bands", "b")).alias("best")).select("a", "best.b")
         docs_now = full.join(label, "id").select("id", F.array(F.struct(*full.columns, "label")).alias("docs"))
         ones, others = (docs_now.select(F.col("id").alias(k), F.col("docs").alias(v)) for k, v in (("a", "ones"), ("b", "others")))
         found = _linked(pairs.join(ones, "a").join(others, "b"), percent)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
+        found = stored(found)
+        links = found if links is None else links.unionByName(found)
         label = _labels(candidates, links)
 
     # Groups that still share a band, and whose sizes there allow a link.
     placed = members.join(label, "id")
     groups = placed.groupBy("band", "label").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    meets = groups.groupBy("band").agg(F.count("*").alias("groups")).where("groups > 1").checkpoint()
+    meets = stored(groups.groupBy("band").agg(F.count("*").alias("groups")).where("groups > 1"))
     few = groups.join(meets.where(F.col("groups") <= crowd).select("band"), "band")
     other = few.select("band", *[F.col(c).alias(f"other_{c}") for c in ("label", "low", "high")])
     alike = (F.col("high") * 100 >= F.col("other_low") * percent) & (F.col("other_high") * 100 >= F.col("low") * percent)
@@ -256,21 +298,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: in
     total = label.groupBy("label").agg(F.count("*").alias("n"))
     pairs = pairs.join(total, "label").join(total.select(F.col("label").alias("other_label"), F.col("n").alias("m")), "other_label")
     ends = [F.when(F.col("n") <= F.col("m"), F.col(a)).otherwise(F.col(b)).alias(k) for k, a, b in (("x", "label", "other_label"), ("y", "other_label", "label"))]
-    pairs = pairs.select(*ends).checkpoint()
+    pairs = stored(pairs.select(*ends))
     labelled = full.join(label, "id")
-    blocks = _blocks(labelled.join(pairs.select(F.explode(F.array("x", "y")).alias("label")).distinct(), "label", "left_semi"), "label", block)
-    ones, others = (blocks.select(F.col("label").alias(k), F.col("docs").alias(v)) for k, v in (("x", "ones"), ("y", "others")))
-    links = links.unionByName(_linked(pairs.join(ones, "x").join(others, "y"), percent))
+    meeting = labelled.join(pairs.select(F.explode(F.array("x", "y")).alias("label")).distinct(), "label", "left_semi")
+    blocks = _blocks(meeting.withColumn("key", F.col("label")), block)
+    found = _between(pairs, blocks, percent)
 
     # Where many groups meet, their pairs would be too many rows: blocks are paired instead.
     packed = placed.join(meets.where(F.col("groups") > crowd).select("band"), "band")
     hub = packed.groupBy("band").agg(F.min("id").alias("b"))
     crowds = _labels(packed.select("id").distinct(), packed.join(hub, "band").select(F.col("id").alias("a"), "b"))
-    blocks = _blocks(labelled.join(crowds.withColumnRenamed("label", "crowd"), "id"), "crowd", block).checkpoint()
-    others = blocks.select("crowd", F.col("slot").alias("other_slot"), F.col("docs").alias("others"))
-    turns = blocks.withColumnRenamed("docs", "ones").join(others, "crowd").where("slot <= other_slot")
-    links = links.unionByName(_linked(turns.repartition(shuffle_partitions(docs.sparkSession)), percent))
-    label = _labels(candidates, links.checkpoint())
+    blocks = _blocks(labelled.join(crowds.withColumnRenamed("label", "key"), "id"), block)
+    same = blocks.select(F.col("key").alias("x"), F.col("key").alias("y")).distinct()
+    links = links.unionByName(found).unionByName(_between(same, blocks, percent))
+    label = _labels(candidates, links)
 
     group = sets.join(label, "id", "left").select(*digest, F.coalesce("label", "id").alias("component_id"))
     same = [sketches[c] == group[c] for c in digest]
@@ -284,15 +325,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: in
 def _labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each node's component, itself where it has no link."""
     found = connected_components(links).withColumnRenamed("node", "id")
-    return nodes.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("label")).checkpoint()
+    return stored(nodes.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("label")))
 
 
-def _blocks(placed: DataFrame, key: str, block: int) -> DataFrame:
-    """The sets under each key in lists of about ``block``, numbered by slot."""
-    size = placed.groupBy(key).agg(F.count("*").alias("members"))
+def _blocks(placed: DataFrame, block: int) -> DataFrame:
+    """The sets under each ``key`` in lists of about ``block``, numbered by slot."""
+    size = placed.groupBy("key").agg(F.count("*").alias("members"))
     slot = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / block)).alias("slot")
     doc = F.struct("id", "size", "registers", "set", "label")
-    return placed.join(size, key).groupBy(key, slot).agg(F.collect_list(doc).alias("docs"))
+    return stored(placed.join(size, "key").groupBy("key", slot).agg(F.collect_list(doc).alias("docs")))
+
+
+def _between(pairs: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
+    """Links between the blocks of keys ``x`` and ``y`` of each pair.
+
+    Registers alone choose the pairs of blocks to which the full sets are sent.
+    """
+    spread = shuffle_partitions(pairs.sparkSession)
+    small = blocks.withColumn("docs", F.transform("docs", lambda d: F.struct(d["label"].alias("label"), d["size"].alias("size"), d["registers"].alias("registers"))))
+
+    def joined(rows: DataFrame, table: DataFrame, on_x: list[str], on_y: list[str]) -> DataFrame:
+        ones = table.select(F.col("key").alias("x"), F.col("slot").alias("x_slot"), F.col("docs").alias("ones"))
+        others = table.select(F.col("key").alias("y"), F.col("slot").alias("y_slot"), F.col("docs").alias("others"))
+        return rows.join(ones, on_x).join(others, on_y)
+
+    slots = blocks.select("key", "slot")
+    turns = pairs.join(slots.toDF("x", "x_slot"), "x").join(slots.toDF("y", "y_slot"), "y").where("x <> y or x_slot <= y_slot")
+    turns = turns.select("x", "x_slot", "y", "y_slot").repartition(spread)
+    chosen = stored(_promising(joined(turns, small, ["x", "x_slot"], ["y", "y_slot"]), percent)).repartition(spread)
+    return _linked(joined(chosen, blocks, ["x", "x_slot"], ["y", "y_slot"]), percent)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
