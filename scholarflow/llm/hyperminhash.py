@@ -226,7 +226,7 @@ def _promising(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.select(*keys, "ones", "others").mapInArrow(run, pairs.select(*keys).schema)
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: int = 2, block: int = 256, crowd: int = 64) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: int = 1, block: int = 256, crowd: int = 64) -> DataFrame:
     """Group texts whose sets of ``words``-word shingles overlap by ``percent``.
 
     Expects ``doc_id`` and ``text``; other columns are ignored.  Returns for
@@ -236,7 +236,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, hubs: in
     belongs to its text's group, but is never the one kept.
 
     Equal sets count once from the start.  A band that many sets share is not
-    expanded into its pairs: in ``hubs`` passes each member is compared with one
+    expanded into its pairs: in each of ``hubs`` passes a member is compared with one
     central member of its bands, which joins most of a group.  Groups that still
     meet in a band are then compared in full.  Where more than ``crowd`` groups
     meet, all that such bands connect is compared in blocks of ``block`` sets,
