@@ -30,11 +30,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the long passages that occur more than once."""
-    left = repeated_text.remove_repeats(docs.select(*COLUMNS))
-    # A cut may fall inside a character, whose rest then reads as a replacement mark.
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("\ufffd"), F.lit(""))).otherwise(text)
+    """All documents, without the passages of over 50 words that occur more than once."""
+    left = repeated_text.remove_passages(docs.select(*COLUMNS))
+    text = F.col("kept").cast("string")
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

@@ -9,14 +9,14 @@ are sorted, and only where one anchor has different surroundings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarflow.llm.bytetext import binary_column, mix, running_sums, slices, stretch_hash, window_hash
+from scholarflow.llm.bytetext import Words, binary_column, mix, running_sums, slices, stretch_hash, window_hash
 from scholarflow.llm.suffixes import deep_shallow_order, shared_lengths
 from scholarflow.session import ensure_checkpoint_dir
 from scholarflow.sources.tables import read_table
@@ -25,6 +25,9 @@ SIZE = 400
 ANCHOR = 128
 #: Surroundings that a task sorts at once.
 BLOCK = 8192
+#: Words of the shortest passage that counts as long, and bytes that stand for a word.
+PASSAGE = 51
+CODE = 8
 
 _U = np.uint64
 _PLACE = _U((1 << 31) - 1)
@@ -183,6 +186,40 @@ def _count_windows(rows: DataFrame, size: int) -> DataFrame:
     return windows.join(often, "window").select(*_KEY, "low", (F.col("low") + size).alias("high"))
 
 
+def _places(data: np.ndarray, docs: np.ndarray) -> Words:
+    """The words of a slice; in scripts that set no spaces, each character is one."""
+    after = np.append(data[1:], np.uint8(0))
+    # Kana and Han take three bytes and begin with E3 to E9, Thai and Lao with E0 B8 to E0 BB.
+    lone = np.flatnonzero(((data >= 0xE3) & (data <= 0xE9)) | ((data == 0xE0) & (after >= 0xB8) & (after <= 0xBB)))
+    breaks = np.union1d(lone, lone + 3)
+    return Words(data, docs, breaks[(breaks > 0) & (breaks < len(data))])
+
+
+def _word_codes(docs: DataFrame) -> DataFrame:
+    """Keyed texts with ``CODE`` bytes in place of each word, and no space between.
+
+    Stretches of equal words are then stretches of equal bytes, of one length
+    however long the words are.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, at in slices(batch.column("text")):
+                words = _places(data, at)
+                codes = mix(stretch_hash(running_sums(data), words.starts, words.ends))
+                keys = [batch.column(c).slice(first, len(at) - 1) for c in _KEY]
+                yield pa.RecordBatch.from_arrays([*keys, binary_column(codes, words.offsets)], [*_KEY, "text"])
+
+    return docs.mapInArrow(run, "doc long, digest long, text binary")
+
+
+def _passages(text: bytes, stretches: list[dict]) -> list[dict]:
+    """Where the stretches of a text's codes that hold a long passage lie in the text."""
+    words = _places(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    whole = [(-(-s["low"] // CODE), s["high"] // CODE) for s in stretches]
+    return [{"low": int(words.starts[a]), "high": int(words.ends[b - 1])} for a, b in whole if b - a >= PASSAGE]
+
+
 def repeated_stretches(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """Byte ranges covered by repeated windows, as a list for each keyed text."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -209,6 +246,20 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
     Repeated rows are copies of each other and lose all windows.  Windows don't
     cross documents.  ``kept`` may begin or end inside a character.
     """
+    return _cut(docs, repeated_stretches(_keyed(docs), size), lambda text, stretches: stretches)
+
+
+def remove_passages(docs: DataFrame) -> DataFrame:
+    """Cut every passage of ``PASSAGE`` or more words that starts elsewhere too.
+
+    As :func:`remove_repeats`, but a window is that many words, whatever their
+    length and the space between them.  Cuts begin and end with a word.
+    """
+    return _cut(docs, repeated_stretches(_word_codes(_keyed(docs)), PASSAGE * CODE), _passages)
+
+
+def _cut(docs: DataFrame, stretches: DataFrame, places: Callable[[bytes, list[dict]], list[dict]]) -> DataFrame:
+    """Texts without their stretches, which ``places`` turns into byte ranges."""
     own = ("text", "kept", "n_bytes", "n_removed", "n_spans")
     others = [f for f in docs.schema.fields if f.name not in own]
     names = [*(f.name for f in others), *own[1:]]
@@ -220,7 +271,7 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
             kept, removed, spans = [], [], []
             for text, stretches in zip(texts, batch.column("stretches").to_pylist()):
                 pieces, at, n = [], 0, 0
-                for stretch in stretches or ():
+                for stretch in places(text, stretches) if stretches else ():
                     low, high = stretch["low"], stretch["high"]
                     if low > at or not n:
                         pieces.append(text[at:low])
@@ -234,7 +285,6 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
             columns += [pa.array(kept, pa.binary()), pa.array([len(t) for t in texts], pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    stretches = repeated_stretches(_keyed(docs), size)
     joined = docs.withColumns({"__doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), "__digest": F.xxhash64("text")}).join(
         stretches.withColumnsRenamed({"doc": "__doc", "digest": "__digest"}), ["__doc", "__digest"], "left"
     )

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from scholarflow.llm import cotraining, edit_fingerprint, forest_search, hyperminhash, mixing, packing, page_text, preferences
 from scholarflow.llm import repeated_text, url_filter
 from scholarflow.llm.suffixes import deep_shallow_order
@@ -80,6 +81,39 @@ def test_repeats_match_a_plain_search(docs, texts, block, monkeypatch):
         assert found[i].n_spans == (np.diff(np.append(0, gone.astype(int))) == 1).sum()
 
 
+def test_repeated_passages_are_counted_in_words(spark):
+    rng = random.Random(4)
+    fresh = lambda n: [f"{rng.choice('abcdefgh')}{rng.randrange(1000)}" for _ in range(n)]
+    short, long = fresh(50), fresh(51)  # both take fewer than 400 bytes
+    han = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(60))
+    ends = [(fresh(80), fresh(80)) for _ in range(6)]
+    join = lambda i, middle: " ".join([*ends[i][0], *middle, *ends[i][1]])
+    texts = [join(0, long), join(1, long).replace(" ", "\n"), join(2, short), join(3, short), join(4, ["é" + han]), join(5, ["à" + han]), None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: bytes(r.kept).decode() for r in repeated_text.remove_passages(table).collect()}
+    assert [found[i].split() for i in (0, 1)] == [join(i, []).split() for i in (0, 1)]
+    assert [found[i] for i in (2, 3, 6)] == [texts[2], texts[3], ""]
+    assert [found[i] for i in (4, 5)] == [join(4, ["é"]), join(5, ["à"])]
+    docs = table.selectExpr("doc_id", "text", "'en' as lang", "'s' as source", "0L as n_chars")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert left == found
+
+
+def test_passages_match_a_plain_search(docs, texts):
+    words = [(t or "").split() for t in texts]
+    seen = {}
+    for own in words:
+        for i in range(len(own) - 50):
+            seen[tuple(own[i : i + 51])] = seen.get(tuple(own[i : i + 51]), 0) + 1
+    found = {r.doc_id: bytes(r.kept).decode().split() for r in repeated_text.remove_passages(docs).collect()}
+    for i, own in enumerate(words):
+        gone = set()
+        for k in range(len(own) - 50):
+            if seen[tuple(own[k : k + 51])] > 1:
+                gone.update(range(k, k + 51))
+        assert found[i] == [w for k, w in enumerate(own) if k not in gone]
+
+
 def test_suffix_order_is_sorted():
     rng = np.random.default_rng(3)
     table = rng.integers(0, 2, (300, 80)).astype(np.uint8)
