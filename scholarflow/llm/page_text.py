@@ -1,8 +1,8 @@
 """Main text of web pages, by wrapper induction.
 
-Pages of one host come from one layout.  A few of them are aligned node by node;
-what stays the same is the layout's, and the part of the tree whose text changes
-from page to page is where that host puts its articles.
+Pages of one host come from a few layouts.  Some pages of each are aligned node by
+node; what stays the same is the layout's, and the part of the tree that holds all
+text that changes from page to page is where articles are put.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import combinations, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.sources.tables import read_table
 
-#: Pages of a host that are aligned at most.
+#: Pages of one layout that are aligned at most.
 ALIGNED = 6
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
@@ -157,39 +158,48 @@ def match_trees(a: Node, b: Node, path: str = "") -> tuple[int, list[tuple[str,
     return size + 1, found
 
 
+def layout(page: Node) -> str:
+    """What tells the layouts of a host apart: the names of the blocks that make up
+    the body, without digits, as those may number the page."""
+    for tag in ("html", "body"):
+        page = next((p for p in page.parts if isinstance(p, Node) and p.tag == tag), page)
+    own = (p for p in page.parts if isinstance(p, Node) and not p.apart and p.tag not in _INLINE | _VOID | _PARAGRAPH)
+    return " ".join(sorted({re.sub(r"\d+", "", p.label) for p in own}))
+
+
 def induce(pages: list[str]) -> str | None:
-    """The path under which a host's pages hold their articles.
+    """The path under which pages of one layout hold their articles.
 
-    The first page is aligned with each other one.  Texts that differ speak for
-    the elements around them; the innermost element with most of such text is
-    chosen.  None if nothing differs.
+    Each page is aligned with each other one.  The innermost element around all
+    texts that differ is chosen, so that a title or lead beside the element with
+    most of the text is kept.  None if nothing differs.
     """
     trees = [parse(p) for p in pages]
-    changing: dict[str, int] = defaultdict(int)
-    total = 0
-    for other in trees[1:]:
-        for path, x, y in match_trees(trees[0], other)[1]:
+    common: list[str] | None = None
+    for one, other in combinations(trees, 2):
+        for path, x, y in match_trees(one, other)[1]:
             if x != y:
-                total += len(x) + len(y)
                 steps = path.split(">")
-                for i in range(1, len(steps) + 1):
-                    changing[">".join(steps[:i])] += len(x) + len(y)
-    most = [path for path, n in changing.items() if n >= 0.7 * total]
-    return max(most, key=lambda p: p.count(">")) if most else None
+                common = steps if common is None else [a for a, _ in takewhile(lambda s: s[0] == s[1], zip(common, steps))]
+    return None if common is None else ">".join(common)
 
 
-def main_text(page: str, content: str | None) -> str:
+def main_text(page: Node, contents: dict[str, str]) -> str:
     """The article of a page, a line a block.
 
-    ``content`` is the path of the host's articles.  Where it is unknown, or the
-    page has no text there, the page's own article or main element is taken, or
-    else the element that holds most text directly.
+    ``contents`` has the path of the articles for each layout of the host.  A page
+    of another layout may still have text under one of them.  Otherwise the page's
+    own article or main element is taken, or else the element that holds most text
+    directly.
     """
-    found = list(blocks(parse(page)))
+    found = list(blocks(page))
     if not found:
         return ""
     inside = lambda path, top: path == top or path.startswith(top + ">")
-    if content is None or not any(inside(path, content) for path, _ in found):
+    own = contents.get(layout(page))
+    known = [own] if own is not None else sorted(contents.values(), key=lambda p: (-p.count(">"), p))
+    content = next((top for top in known if any(inside(path, top) for path, _ in found)), None)
+    if content is None:
         sizes: dict[str, int] = defaultdict(int)
         for path, text in found:
             sizes[path] += len(text)
@@ -205,22 +215,29 @@ def host(url: Column) -> Column:
 
 
 def host_layouts(pages: DataFrame, aligned: int = ALIGNED) -> DataFrame:
-    """Where each host puts its articles, from at most ``aligned`` of its pages."""
+    """Where each host puts its articles, by layout, from at most ``aligned`` pages of each."""
     keyed = pages.select(host(F.col("url")).alias("host"), F.xxhash64("html").alias("digest"), "html")
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = [layout(parse(page or "")) for page in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("digest"), pa.array(names, pa.string())], ["host", "digest", "layout"])
+
     few = (
-        keyed.select("host", "digest")
+        keyed.mapInArrow(name, "host string, digest long, layout string")
         .distinct()
-        .selectExpr("*", "row_number() over (partition by host order by digest) as nth")
+        .selectExpr("*", "row_number() over (partition by host, layout order by digest) as nth")
         .where(F.col("nth") <= aligned)
         .drop("nth")
     )
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         texts = sorted(set(t or "" for t in table.column("html").to_pylist()))
-        return pa.table({"host": [key[0].as_py()], "content": pa.array([induce(texts)], pa.string())})
+        return pa.table({"host": [key[0].as_py()], "layout": [key[1].as_py()], "content": pa.array([induce(texts)], pa.string())})
 
     sample = keyed.join(few, ["host", "digest"]).dropDuplicates(["host", "digest"])
-    return sample.groupBy("host").applyInArrow(run, "host string, content string")
+    found = sample.groupBy("host", "layout").applyInArrow(run, "host string, layout string, content string").where("content is not null")
+    return found.groupBy("host").agg(F.collect_list(F.struct("layout", "content")).alias("contents"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -236,14 +253,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column("__html").to_pylist(), batch.column("__content").to_pylist()]
-            texts = [main_text(page or "", content) for page, content in zip(*columns)]
+            columns = [batch.column("__html").to_pylist(), batch.column("__contents").to_pylist()]
+            texts = [main_text(parse(page or ""), {c["layout"]: c["content"] for c in contents or ()}) for page, contents in zip(*columns)]
             added = [pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *added], names)
 
-    layouts = host_layouts(pages).select(F.col("host").alias("__host"), F.col("content").alias("__content"))
+    layouts = host_layouts(pages).select(F.col("host").alias("__host"), F.col("contents").alias("__contents"))
     joined = pages.withColumn("__host", host(F.col("url"))).join(layouts, "__host", "left")
-    return joined.select(*(f"`{f.name}`" for f in kept), F.col("html").alias("__html"), "__content").mapInArrow(run, schema)
+    return joined.select(*(f"`{f.name}`" for f in kept), F.col("html").alias("__html"), "__contents").mapInArrow(run, schema)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -199,6 +199,19 @@ def test_page_text_without_a_common_element_name(spark):
     assert found[9] == found[10] == ""
 
 
+def test_page_text_of_nested_articles_in_two_layouts(spark):
+    one = (
+        "<html><body><div class=tagline>All the news</div><div class=story><h1>Title {0}</h1><p>Lead {0}</p>"
+        "<section><p>{1}</p></section><ul><li>Item {0}</li></ul></div></body></html>"
+    )
+    two = "<html><body><div class=brand>Daily</div><div class=page><h1>Head {0}</h1><div class=rest><p>{1}</p></div></div></body></html>"
+    rows = [(i, f"http://h.example/{i}", (two if i % 4 == 3 else one).format(i, f"long text {i} " * 30)) for i in range(40)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(40):
+        long = (f"long text {i} " * 30).strip()
+        assert found[i] == (f"Head {i}\n{long}" if i % 4 == 3 else f"Title {i}\nLead {i}\n{long}\nItem {i}")
+
+
 def test_preferences(spark):
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 2, "user", "so"), (2, 0, "user", None)]
     rejected = [(1, 0, "user", "hi"), (1, 1, "assistant", "no"), (2, 0, "user", None)]
