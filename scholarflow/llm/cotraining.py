@@ -8,7 +8,7 @@ combined to judge every document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +24,9 @@ TEXT_BITS = 18
 STEPS = 12
 #: How clearly a word must tell good from bad documents to count.
 CLEAR = 2.5
-#: Labelled documents that the classifiers are fitted on at most, half of them good,
-#: and unlabelled ones that they may label for each other.
-LABELLED, UNLABELLED = 6000, 1000
+#: Labelled documents that the classifiers are fitted on at most, half of them good.
+#: Of the unlabelled ones, they learn from all that either is sure of.
+LABELLED = 6000
 
 _U = np.uint64
 _LAYOUT = 10
@@ -87,55 +87,54 @@ class View:
     offsets: np.ndarray
     size: int
 
-    def take(self, rows: np.ndarray) -> View:
-        lengths = np.diff(self.offsets)[rows]
-        offsets = np.append(0, np.cumsum(lengths))
-        at = np.repeat(self.offsets[rows] - offsets[:-1], lengths) + np.arange(offsets[-1])
-        return type(self)(self.index[at], self.value[at], offsets, self.size)
-
-    def score(self, model: np.ndarray) -> np.ndarray:
+    def score(self, odds: np.ndarray) -> np.ndarray:
         row = np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int32), np.diff(self.offsets))
-        return np.bincount(row, model[self.index] * self.value, len(self.offsets) - 1) + model[-1]
-
+        return np.bincount(row, odds[self.index] * self.value, len(self.offsets) - 1)
 
-class TextView(View):
-    """Words by naive Bayes, of which only telling ones count.
-
-    A word tells if good and bad documents differ ``CLEAR``-fold (as a
-    logarithm) in how many have it; the many others would only add noise.
-    """
+    def count(self, good: np.ndarray) -> np.ndarray:
+        """How many bad and good documents have each feature and, last, how many
+        there are; those where ``good`` is NaN don't count."""
+        of = np.repeat(good, np.diff(self.offsets))
+        return np.stack([np.append(np.bincount(self.index[of == k], minlength=self.size), (good == k).sum()) for k in (0, 1)])
 
-    def fit(self, rows: np.ndarray, target: np.ndarray) -> np.ndarray:
-        part = self.take(rows)
-        good = np.repeat(target > 0, np.diff(part.offsets))
-        has_good = np.bincount(part.index[good], minlength=self.size)
-        has_bad = np.bincount(part.index[~good], minlength=self.size)
-        n_good = (target > 0).sum()
-        odds = np.log((has_good + 0.5) / (n_good + 1)) - np.log((has_bad + 0.5) / (len(target) - n_good + 1))
-        odds[(has_good + has_bad < 3) | (np.abs(odds) < CLEAR)] = 0
-        return np.append(odds, 0.0)
 
+def log_odds(counts: np.ndarray, clear: float = 0.0) -> np.ndarray:
+    """Naive Bayes weights of features, from how many bad and good documents have them.
 
-class LayoutView(View):
-    """Steps of layout features by logistic regression."""
-
-    def fit(self, rows: np.ndarray, target: np.ndarray) -> np.ndarray:
-        part = self.take(rows)
-        return fit_logistic(part.index, part.value, part.offsets, target, self.size)
+    Only features count that three documents have, and that differ ``clear``-fold
+    (as a logarithm) between good and bad ones; others would only add noise.
+    """
+    bad, good = np.log((counts[:, :-1] + 0.5) / (counts[:, -1:] + 1))
+    return np.where((counts[:, :-1].sum(axis=0) < 3) | (np.abs(good - bad) < clear), 0, good - bad).astype(np.float32)
 
 
 @dataclass
 class Judge:
-    """Both views' weights, the layout's steps, and how the scores combine."""
+    """Both views' weights, the layout's steps, what each view's score says alone
+    (a factor and a constant), and how the scores combine."""
 
     text: np.ndarray
     layout: np.ndarray
     edges: np.ndarray
+    alone: np.ndarray
     blend: np.ndarray
 
-    def probability(self, text_score: np.ndarray, layout_score: np.ndarray) -> np.ndarray:
-        score = self.blend[0] * squash(text_score) + self.blend[1] * squash(layout_score) + self.blend[2]
-        return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+    def scores(self, index: np.ndarray, offsets: np.ndarray, scale: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Toned-down scores of a slice's documents, a row a view."""
+        sums = np.append(0.0, np.cumsum(self.text[index], dtype=np.float64))
+        return squash(np.stack([(sums[offsets[1:]] - sums[offsets[:-1]]) * scale, self.layout[steps].sum(axis=1)]))
+
+    def probability(self, scores: np.ndarray) -> np.ndarray:
+        return chance(self.blend[:2] @ scores + self.blend[2])
+
+    def lessons(self, scores: np.ndarray, sure: float) -> np.ndarray:
+        """What each view is sure of: 1 for good, 0 for bad, else NaN."""
+        said = chance(self.alone[:, :1] * scores + self.alone[:, 1:])
+        return np.where(said >= sure, 1.0, np.where(said <= 1 - sure, 0.0, np.nan))
+
+
+def chance(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
 def squash(score: np.ndarray) -> np.ndarray:
@@ -149,39 +148,40 @@ def _stepped(layout: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return steps + np.arange(layout.shape[1]) * (STEPS + 1)
 
 
-def co_train(text: TextView, layout: np.ndarray, target: np.ndarray, share: float, rounds: int = 2, sure: float = 0.98) -> Judge:
-    """Fit both views; ``target`` is 1, 0 or, where unlabelled, NaN.
+def _layout_view(steps: np.ndarray) -> View:
+    return View(steps.ravel(), np.ones(steps.size), np.arange(len(steps) + 1) * steps.shape[1], _LAYOUT * (STEPS + 1))
 
-    A fifth of the labelled rows is held back to calibrate the scores and to
-    learn how to combine them.  ``share`` is the share of good documents among
-    all labelled ones, which the sample needn't have.
+
+def co_train(text: View, layout: np.ndarray, target: np.ndarray, share: float, teach: Callable[[Judge], list[np.ndarray]], rounds: int = 2) -> Judge:
+    """Fit both views on labelled documents and on what they teach each other.
+
+    ``teach`` has a judge label all unlabelled documents, and returns each view's
+    counts of those that the other one was sure of.  A fifth of the labelled rows
+    is held back to calibrate the scores and to learn how to combine them.
+    ``share`` is the share of good documents among all labelled ones, which the
+    sample needn't have.
     """
     edges = np.quantile(layout, np.linspace(0, 1, STEPS + 2)[1:-1], axis=0).T
-    steps = _stepped(layout, edges)
-    side = LayoutView(steps.ravel(), np.ones(steps.size), np.arange(len(steps) + 1) * steps.shape[1], steps.shape[1] * (STEPS + 1))
-    known = np.flatnonzero(~np.isnan(target))
-    held = known[np.arange(len(known)) % 5 == 0] if len(known) >= 50 else known
-    fitted = np.setdiff1d(known, held) if len(known) >= 50 else known
-    free = np.flatnonzero(np.isnan(target))
-    views = [text, side]
-    models = [view.fit(fitted, target[fitted]) for view in views]
-    for _ in range(rounds if len(free) else 0):
-        lessons = []
-        for view, model in zip(views, models):
-            chance = 1 / (1 + np.exp(-np.clip(view.score(model)[free], -30, 30)))
-            rows = (chance >= sure) | (chance <= 1 - sure)
-            lessons.append((free[rows], (chance[rows] > 0.5).astype(float)))
-        # Each view learns from what the other one was sure of.
-        models = [
-            view.fit(np.append(fitted, rows), np.append(target[fitted], labels))
-            for view, (rows, labels) in zip(views, reversed(lessons))
-        ]
-    scores = np.stack([squash(view.score(model)[held]) for view, model in zip(views, models)], axis=1)
-    n = len(held)
-    blend = fit_logistic(np.tile([0, 1], n), scores.ravel(), np.arange(n + 1) * 2, target[held], 2)
+    views = [text, _layout_view(_stepped(layout, edges))]
+    held = np.arange(len(target)) % 5 == 0 if len(target) >= 50 else np.ones(len(target), bool)
+    own = [view.count(np.where(held, np.nan, target) if len(target) >= 50 else target) for view in views]
+    n, known = held.sum(), target[held]
     odds = lambda p: np.log(max(p, 1e-6) / max(1 - p, 1e-6))
-    blend[2] += odds(share) - odds(target[held].mean())
-    return Judge(models[0].astype(np.float32), models[1].astype(np.float32), edges, blend)
+    shift = odds(share) - odds(known.mean())
+
+    def judge(counts: list[np.ndarray]) -> Judge:
+        weights = [log_odds(counts[0], CLEAR), log_odds(counts[1])]
+        scores = np.stack([squash(view.score(w)[held]) for view, w in zip(views, weights)])
+        alone = np.stack([fit_logistic(np.zeros(n, np.int64), row, np.arange(n + 1), known, 1) for row in scores])
+        blend = fit_logistic(np.tile([0, 1], n), scores.T.ravel(), np.arange(n + 1) * 2, known, 2)
+        alone[:, -1] += shift
+        blend[-1] += shift
+        return Judge(*weights, edges, alone, blend)
+
+    found = judge(own)
+    for _ in range(rounds):
+        found = judge([a + b for a, b in zip(own, teach(found))])
+    return found
 
 
 def _views(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -203,18 +203,15 @@ def hash_name(name: str) -> float:
     return float(mix(np.array([np.bitwise_xor.reduce(mix(value + np.arange(8, dtype=np.uint64)))]))[0] >> _U(40)) / (1 << 24)
 
 
-def _sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int) -> tuple[TextView, np.ndarray, np.ndarray, float]:
-    """Features of a bounded sample of documents, chosen by hash, and their labels."""
-    marked = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
+def _sample(docs: DataFrame, marked: DataFrame, labelled: int) -> tuple[View, np.ndarray, np.ndarray, float]:
+    """Features of a bounded sample of labelled documents, chosen by hash, and their labels."""
     some = lambda share: F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, share))
-    sizes, n = dict(marked.groupBy("good").count().collect()), docs.count()
+    sizes = dict(marked.groupBy("good").count().collect())
     # Rejects are rarer, so they are taken more often; the judge allows for it.
     chosen = marked.where(some(0))
     for good, size in sizes.items():
         chosen = chosen.unionByName(marked.where(F.col("good") == good).where(some(labelled / 2 / size)))
-    ids = docs.select("doc_id").where(some((labelled + unlabelled) / max(1, n)))
-    free = ids.join(marked, "doc_id", "left_anti").select("doc_id", F.lit(None).cast("int").alias("good")).limit(unlabelled)
-    rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen.unionByName(free)), "doc_id")  # bounded by the two limits
+    rows = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")  # bounded by the limit
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,25 +231,58 @@ def _sample(docs: DataFrame, labels: DataFrame, labelled: int, unlabelled: int)
     offsets = np.append(0, np.cumsum([len(x) // 4 for x in parts[0]])).astype(np.int64)
     index, value, layout = (np.frombuffer(b"".join(p), t) for p, t in zip(parts, (np.int32, np.float32, np.float32)))
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
-    return TextView(index, value, offsets, 1 << TEXT_BITS), layout.reshape(-1, _LAYOUT), good, share
+    return View(index, value, offsets, 1 << TEXT_BITS), layout.reshape(-1, _LAYOUT), good, share
+
+
+def _teach(free: DataFrame, judge: Judge, sure: float = 0.98) -> list[np.ndarray]:
+    """Counts of all unlabelled documents for each view, by what the other is sure of."""
+    model = free.sparkSession.sparkContext.broadcast(judge)
+    sizes = (1 << TEXT_BITS, _LAYOUT * (STEPS + 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = model.value
+        counts = [np.zeros((2, size + 1), np.int64) for size in sizes]
+        for batch in batches:
+            for _, index, offsets, scale, layout in _views(batch):
+                steps = _stepped(layout, judge.edges)
+                by_text, by_layout = judge.lessons(judge.scores(index, offsets, scale, steps), sure)
+                counts[1] += _layout_view(steps).count(by_text)
+                row = np.repeat(np.arange(len(scale)), np.diff(offsets))
+                taught = ~np.isnan(by_layout)[row]
+                key = np.unique((row[taught] << TEXT_BITS) | index[taught])  # a word counts once a document
+                at = np.searchsorted(key, np.arange(len(scale) + 1) << TEXT_BITS)
+                counts[0] += View(key & (sizes[0] - 1), key, at, sizes[0]).count(by_layout)
+        for view, table in enumerate(counts):
+            feature = np.flatnonzero(table.any(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(feature), view)), *(pa.array(c) for c in (feature, *table[:, feature]))], ["view", "feature", "bad", "good"])
+
+    rows = free.select("text", "source", "lang").mapInArrow(run, "view long, feature long, bad long, good long")
+    sums = rows.groupBy("view", "feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
+    view, feature, bad, good = (sums.column(c).to_numpy() for c in ("view", "feature", "bad", "good"))
+    found = [np.zeros((2, size + 1), np.int64) for size in sizes]
+    for k, table in enumerate(found):
+        table[:, feature[view == k]] = bad[view == k], good[view == k]
+    return found
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED, least: float = 0.5) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, least: float = 0.5) -> DataFrame:
     """Score every document and decide which to keep.
 
     Expects ``doc_id``, ``text``, ``source`` and ``lang``, and labels with
     ``doc_id`` and ``good`` (1 or 0).  Returns the input columns with quality
     (the chance that a document is good) and accepted; columns of these names are replaced.
-    The classifiers are fitted on a sample of bounded size; every document is
-    scored.  Null and empty texts are judged by their layout; a null source or
+    The classifiers are fitted on a sample of the labelled documents, of bounded
+    size, and on all unlabelled ones; every document is scored.  Null and empty texts are judged by their layout; a null source or
     language counts as an empty one.  Repeated rows are judged alike.  Without labels of
     both kinds nothing can be told apart, and all are accepted with a null score.
     """
-    text, layout, good, share = _sample(docs, labels, labelled, unlabelled)
+    marked = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
+    text, layout, good, share = _sample(docs, marked, labelled)
     kept = [f for f in docs.schema.fields if f.name not in ("quality", "accepted")]
-    if len(np.unique(good[~np.isnan(good)])) < 2:
+    if len(np.unique(good)) < 2:
         return docs.select(*(f"`{f.name}`" for f in kept), F.lit(None).cast("double").alias("quality"), F.lit(True).alias("accepted"))
-    model = docs.sparkSession.sparkContext.broadcast(co_train(text, layout, good, share))
+    free = docs.join(marked, "doc_id", "left_anti")
+    model = docs.sparkSession.sparkContext.broadcast(co_train(text, layout, good, share, lambda judge: _teach(free, judge)))
     names = [*(f.name for f in kept), "quality", "accepted"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "quality double, accepted boolean"])
 
@@ -260,12 +290,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
         judge = model.value
         for batch in batches:
             for first, index, offsets, scale, layout in _views(batch):
-                sums = np.append(0.0, np.cumsum(judge.text[index], dtype=np.float64))
-                text_score = (sums[offsets[1:]] - sums[offsets[:-1]]) * scale + judge.text[-1]
-                side = judge.layout[_stepped(layout, judge.edges)].sum(axis=1) + judge.layout[-1]
-                chance = judge.probability(text_score, side)
+                quality = judge.probability(judge.scores(index, offsets, scale, _stepped(layout, judge.edges)))
                 columns = [batch.column(f.name).slice(first, len(scale)) for f in kept]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(chance), pa.array(chance >= least)], names)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(quality), pa.array(quality >= least)], names)
 
     return docs.select(*(f"`{f.name}`" for f in kept)).mapInArrow(run, schema)
 

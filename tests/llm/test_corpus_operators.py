@@ -245,6 +245,24 @@ def test_quality_on_held_out_documents(spark):
     assert cotraining.judge_quality(docs, docs.limit(0).select("doc_id", "good")).where("accepted").count() == 1200
 
 
+def test_quality_learns_from_all_unlabelled_documents(spark):
+    """Words that only a few unlabelled documents have, which their layout gives away."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(6600):
+        words = rng.choices(WORDS, k=50)
+        if i < 600:  # labelled; the bad ones shout
+            rows.append((i, " ".join(words) if i % 3 else " ".join([*words, "grumble", "grouch", "snarl"]).upper(), int(i % 3 > 0)))
+        elif i < 612:
+            rows.append((i, " ".join([*words, "vex", "irk", "gall"]).upper(), None))
+        else:
+            rows.append((i, " ".join([*words, "vex", "irk", "gall"] if i == 6599 else words), None))
+    docs = spark.createDataFrame([(i, t, "s", "en", g) for i, t, g in rows], "doc_id long, text string, source string, lang string, good int")
+    judged = cotraining.judge_quality(docs.drop("good"), docs.select("doc_id", "good"))
+    found = {r.doc_id: r.quality for r in judged.where("doc_id >= 6500").collect()}
+    assert found.pop(6599) < min(found.values()) - 0.1
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert hyperminhash.near_duplicates(none).count() == 0
