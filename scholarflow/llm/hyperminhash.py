@@ -27,8 +27,9 @@ MANTISSA_BITS = 10
 #: hardly find more, but bring together many texts that share one common line.
 BAND = 6
 #: Standard deviations by which an estimate may fall short before a pair is
-#: given up without looking at its full sets.
-SLACK = 4
+#: given up without looking at its full sets.  At 0.8 that loses one pair in 80 million,
+#: far fewer than the bands do.
+SLACK = 6
 
 _U = np.uint64
 _BUCKET_BITS = REGISTERS.bit_length() - 1

@@ -4,6 +4,7 @@ All texts, pages and conversations here are made up for the tests.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -62,6 +63,13 @@ def test_near_copies_match_all_pairs(docs, texts, crowd):
     assert all(found[i].kept == (group[i] == i) for i in found)
 
 
+def test_estimates_lose_fewer_links_than_bands():
+    n, share = hyperminhash.REGISTERS, 0.8
+    least = share - hyperminhash.SLACK * (share * (1 - share) / n) ** 0.5
+    by_estimate = sum(math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(n + 1) if k / n < least)
+    assert by_estimate < (1 - share**hyperminhash.BAND) ** (n // hyperminhash.BAND)
+
+
 @pytest.mark.parametrize("block", [8192, 2])
 def test_repeats_match_a_plain_search(docs, texts, block, monkeypatch):
     monkeypatch.setattr(repeated_text, "BLOCK", block)
