@@ -39,8 +39,8 @@ def volume_metadata(pages: DataFrame) -> DataFrame:
         "page_id",
         "volnr",
         H.first_element_text(html, "title").alias("title"),
-        *[H.first_element_text(html, "span", cls).alias(name) for name, cls in VOLUME_META_CLASSES.items()],
-    )
+        H.first_texts(html, "span", VOLUME_META_CLASSES).alias("meta"),
+    ).select("page_id", "volnr", "title", "meta.*")
 
 
 def volume_editors(pages: DataFrame) -> DataFrame:
@@ -55,11 +55,11 @@ def volume_editors(pages: DataFrame) -> DataFrame:
 
 
 def toc_items(pages: DataFrame) -> DataFrame:
-    """Every ``<li>`` of the table-of-contents block, item_pos from 0, with the
+    """Every ``<li>`` of the table-of-contents blocks, item_pos from 0, with the
     fields a paper item needs."""
-    toc = F.regexp_extract(F.col("html"), H.element_pattern("div", "CEURTOC"), 1)
+    blocks = F.transform(H.all_element_contents(F.col("html"), "div", "CEURTOC"), H.list_items)
     items = good_pages(pages).select(
-        "page_id", "volnr", "url", F.posexplode(H.list_items(toc)).alias("item_pos", "item")
+        "page_id", "volnr", "url", F.posexplode(F.flatten(blocks)).alias("item_pos", "item")
     )
     item = F.col("item")
     attrs = H.first_a_attributes(item)
@@ -70,7 +70,7 @@ def toc_items(pages: DataFrame) -> DataFrame:
         F.col("item_pos").cast("int").alias("item_pos"),
         item,
         attrs.isNotNull().alias("has_link"),
-        H.decode_entities(H.attribute_value(attrs, "href")).alias("href"),
+        H.attribute_value(attrs, "href").alias("href"),
         H.first_element_text(item, "span", "CEURTITLE").alias("title"),
         H.first_element_text(item, "span", "CEURPAGES").alias("pages"),
     )
@@ -214,7 +214,8 @@ def volume_documents(pages: DataFrame, texts: DataFrame) -> tuple[DataFrame, Dat
         .agg(F.array_sort(F.collect_list(F.struct("pos", "name"))).alias("au"))
         .select("page_id", "item_pos", F.transform("au", lambda a: F.struct(a["name"].alias("name"))).alias("authors"))
     )
-    decoded = texts.where(F.col("text").isNotNull()).select("url", "fetched_at", "text_id", "text")
+    listed = papers.select("url").distinct()
+    decoded = texts.where(F.col("text").isNotNull()).select("url", "fetched_at", "text_id", "text").join(listed, "url", "left_semi")
     newest_text = latest_by(decoded, "url", ["fetched_at", "text_id"])
     text_fields = X.with_text_fields(newest_text.select("url", "text")).select(
         "url",

@@ -252,16 +252,13 @@ def build_graph(docs: DataFrame, observation: Observation | None = None) -> Prop
     return PropertyGraph(nodes=nodes, edges=edges)
 
 
-def merge_graphs(stored: PropertyGraph, batch: PropertyGraph) -> PropertyGraph:
-    """Upsert ``batch`` into ``stored``: edges are a set union, node properties
+def merge_repeats(graph: PropertyGraph) -> PropertyGraph:
+    """One row per edge and node, from tables that may repeat them: node properties
     come from the newest version (a late, older document never wins)."""
-    edges = stored.edges.unionByName(batch.edges).distinct()
-    keyed = stored.nodes.unionByName(batch.nodes).where(F.col("label").isin(VOLUME, PAPER))
-    named = stored.nodes.unionByName(batch.nodes).where(F.col("label").isin(PERSON, KEYWORD))
-    nodes = reduce_nodes(keyed.drop("node_id")).unionByName(
-        named.select(*NODE_COLUMNS).dropDuplicates(["label", "key"])
-    )
-    return PropertyGraph(nodes=nodes.select(*NODE_COLUMNS), edges=edges)
+    keyed = graph.nodes.where(F.col("label").isin(VOLUME, PAPER)).drop("node_id")
+    named = graph.nodes.where(F.col("label").isin(PERSON, KEYWORD)).select(*NODE_COLUMNS)
+    nodes = reduce_nodes(keyed).select(*NODE_COLUMNS).unionByName(named.dropDuplicates(["label", "key"]))
+    return PropertyGraph(nodes=nodes, edges=graph.edges.distinct())
 
 
 def relation_row_counts(docs: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,17 @@ def louvain_assignment(graph: PropertyGraph) -> DataFrame:
     return C.louvain(G.full_projection(graph), C.node_table(graph))
 
 
+#: Community detection by name.
+ALGORITHMS = {"louvain": louvain_assignment, "labelPropagation": lpa_assignment}
+
+
+def assignment(graph: PropertyGraph, algorithm: str) -> DataFrame:
+    """(node_id, community) by the named algorithm on the full projection."""
+    if algorithm not in ALGORITHMS:
+        raise ValueError(f"unknown community detection algorithm {algorithm!r}; one of {tuple(ALGORITHMS)}")
+    return ALGORITHMS[algorithm](graph)
+
+
 def louvain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node with its Louvain community (numbered 0.. by label)."""
     g = load_graph(spark, data_dir)
@@ -80,10 +93,32 @@ def modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.modularity(g, lpa_assignment(g))
 
 
-def detect_communities(spark: SparkSession, data_dir: str, min_size: int = 5) -> DataFrame:
-    """Louvain communities of at least ``min_size`` members, with members."""
+def compare_communities(
+    spark: SparkSession, data_dir: str, algorithms: Sequence[str] = ("louvain", "labelPropagation"), min_size: int = 5
+) -> DataFrame:
+    """One row per named algorithm on how it divides the graph, to choose between them.
+
+    ``communities`` and ``covered`` count those of at least ``min_size`` members and
+    the nodes in them; ``largest`` and ``modularity`` are of the whole partition.
+    """
+    g = load_graph(spark, data_dir)
+    rows = []
+    for name in dict.fromkeys(algorithms):
+        assigned = assignment(g, name).checkpoint()
+        sizes = assigned.groupBy("community").agg(F.count("*").alias("n"))
+        large = F.when(F.col("n") >= min_size, F.col("n"))
+        found = sizes.agg(F.sum("n"), F.count(large), F.sum(large), F.max("n")).first()
+        rows.append((name, *(n or 0 for n in found), C.modularity(g, assigned).first().modularity))
+    columns = "algorithm string, nodes bigint, communities bigint, covered bigint, largest bigint, modularity double"
+    return spark.createDataFrame(rows, columns)
+
+
+def detect_communities(
+    spark: SparkSession, data_dir: str, min_size: int = 5, algorithm: str = "louvain"
+) -> DataFrame:
+    """Communities of at least ``min_size`` members by the named algorithm, with members."""
     g = load_graph(spark, data_dir)
-    members = C.min_size(C.community_members(louvain_assignment(g)), min_size)
+    members = C.min_size(C.community_members(assignment(g, algorithm)), min_size)
     numbered = C.consecutive_ids(members)
     return members.join(numbered.select("community", "community_id"), "community").select(
         "community_id", "node_ids", "item_count"

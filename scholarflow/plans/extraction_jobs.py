@@ -5,13 +5,13 @@ volumes still to fetch, and the chain from pages to the stored graph."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scholarflow.functions.html import element_pattern
 from scholarflow.operators import extraction as E
-from scholarflow.operators import ingest as I
-from scholarflow.plans.graph_jobs import default_store_root
-from scholarflow.sources.graph_store import GraphStore
-from scholarflow.sources.tables import read_table
+from scholarflow.plans.graph_jobs import default_store_root, upsert_documents
+from scholarflow.session import scratch_path
+from scholarflow.sources.parts import Parts
+from scholarflow.sources.tables import input_key, read_table, table_path
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,8 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# SQL (DuckDB) building blocks for the same page rules.
+# SQL (DuckDB) building blocks for the same page rules, on pages that don't nest
+# elements of one type.
 # --------------------------------------------------------------------------
 
 
@@ -52,7 +53,9 @@ def _sql_text(c: str) -> str:
 
 
 def _sql_pattern(tag: str, cls: str | None = None) -> str:
-    return element_pattern(tag, cls).replace("'", "''")
+    """An element without others of its type inside."""
+    of_class = "" if cls is None else f"class=\"(?:[^\"]* )?{cls}(?: [^\"]*)?\"[^>]*"
+    return f"(?s)<{tag}\\b[^>]*{of_class}>(.*?)</{tag}>"
 
 
 def _sql_first_text(html: str, tag: str, cls: str | None = None) -> str:
@@ -162,9 +165,19 @@ def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.paper_keywords(_texts(spark, data_dir))
 
 
-def extraction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed fetches, paper items without href and undecoded texts."""
-    return E.rejects(_pages(spark, data_dir), _texts(spark, data_dir))
+def _stored(spark: SparkSession, data_dir: str, name: str, root: str | None, tables: dict[str, DataFrame]) -> Parts:
+    """Write a job's tables under ``root``, by default in the shared folder."""
+    key = input_key(spark, table_path(data_dir, "volume_pages"), table_path(data_dir, "paper_texts"))
+    parts = Parts(spark, root or scratch_path(spark, name, key))
+    parts.add(data_dir, tables)
+    return parts
+
+
+def extraction_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Failed fetches, paper items without href and undecoded texts, written as a table
+    of their own and read from there."""
+    rejects = E.rejects(_pages(spark, data_dir), _texts(spark, data_dir))
+    return _stored(spark, data_dir, "extraction-rejects", root, {"rejects": rejects}).read("rejects", rejects.schema)
 
 
 EXTRACTION_REJECTS_SQL = f"""
@@ -194,11 +207,15 @@ WHERE NOT EXISTS (
 """
 
 
-def scrape_volume_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested volume documents built from pages and paper texts (volumes
-    without a good page are set aside by :func:`E.volume_documents`)."""
-    docs, _ = E.volume_documents(_pages(spark, data_dir), _texts(spark, data_dir))
-    return docs
+def scrape_volume_documents(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Nested volume documents built from pages and paper texts.
+
+    They are written as the table ``documents``, and beside them the volumes without
+    a good page as ``failed`` (volnr, reason); both can be read with
+    :class:`~scholarflow.sources.parts.Parts` under ``root``.
+    """
+    docs, failed = E.volume_documents(_pages(spark, data_dir), _texts(spark, data_dir))
+    return _stored(spark, data_dir, "scraped-documents", root, {"documents": docs, "failed": failed}).read("documents", docs.schema)
 
 
 def rebuild_graph_from_pages(
@@ -206,13 +223,10 @@ def rebuild_graph_from_pages(
 ) -> DataFrame:
     """Pages and texts -> volume documents -> upsert into the graph store.
 
-    Returns the stored edges (rel_type, src_key, dst_key).  Documents set
-    aside (no good page) and the graph's own quarantine are written beside
-    the snapshot.
+    Returns the stored edges (rel_type, src_key, dst_key).  Volumes set aside (no
+    good page) and the graph's own quarantine are written beside the graph.
     """
-    docs, set_aside = E.volume_documents(_pages(spark, data_dir), _texts(spark, data_dir))
-    root = store_root or default_store_root(spark, data_dir.rstrip("/") + "#pages")
-    store = GraphStore(spark, root)
-    rejected = I.quarantine(docs).select("volnr", "reason").unionByName(set_aside)
-    stored = store.upsert(I.build_graph(docs), rejects=rejected)
-    return stored.edges.select("rel_type", "src_key", "dst_key")
+    docs, failed = E.volume_documents(_pages(spark, data_dir), _texts(spark, data_dir))
+    failed = failed.select("volnr", F.lit(None).cast("int").alias("paper_pos"), "reason", F.lit(None).cast("timestamp").alias("fetched_at"))
+    root = store_root or default_store_root(spark, data_dir, "volume_pages", "paper_texts")
+    return upsert_documents(spark, docs, root, source=f"{data_dir}|pages", rejects=failed)

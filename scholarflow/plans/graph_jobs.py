@@ -9,7 +9,6 @@ suite compares the two.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,33 +20,20 @@ from scholarflow.operators import ingest as I
 from scholarflow.operators import reports as R
 from scholarflow.session import scratch_path
 from scholarflow.sources.graph_store import GraphStore
-from scholarflow.sources.tables import read_volume_docs_table, table_path
+from scholarflow.sources.tables import input_key, read_volume_docs_table, table_path
 
 log = logging.getLogger(__name__)
 
 
-def input_stamp(spark: SparkSession, path: str) -> str:
-    """Modification time, size and file count of an input path, so that a
-    materialised result is tied to the exact input it was built from."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    return f"{status.getModificationTime()}-{summary.getLength()}-{summary.getFileCount()}"
-
-
 def load_graph(spark: SparkSession, data_dir: str) -> I.PropertyGraph:
     """The graph of all documents in ``data_dir``, materialised once.
 
     The node and edge tables are built with Spark and written to a store in
-    the shared folder, keyed by the input's path, size and modification
-    time; later jobs over the same input read them back (partition pruning
-    by label and relationship type) instead of rebuilding the graph inside
-    every plan that uses it.
+    the shared folder that belongs to this state of the input; later jobs over
+    the same input read them back (partition pruning by label and relationship
+    type) instead of rebuilding the graph inside every plan that uses it.
     """
-    path = table_path(data_dir, "volume_docs")
-    key = hashlib.sha1(f"{path.rstrip('/')}|{input_stamp(spark, path)}".encode()).hexdigest()[:20]
+    key = input_key(spark, table_path(data_dir, "volume_docs"))
     store = GraphStore(spark, scratch_path(spark, "graph-cache", key))
     graph = store.load()
     if graph is None:
@@ -55,9 +41,10 @@ def load_graph(spark: SparkSession, data_dir: str) -> I.PropertyGraph:
     return graph
 
 
-def default_store_root(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return scratch_path(spark, "graph-store", digest)
+def default_store_root(spark: SparkSession, data_dir: str, *tables: str, parameters: object = None) -> str:
+    """A store of its own for each state of the input tables and each setting."""
+    key = input_key(spark, *(table_path(data_dir, t) for t in tables), parameters=parameters)
+    return scratch_path(spark, "graph-store", key)
 
 
 # --------------------------------------------------------------------------
@@ -136,18 +123,34 @@ def ingest_volume_graph(
     """Load the volume documents into the node and edge store; return its edges.
 
     Documents with a null or empty volnr are quarantined (written beside the
-    snapshot); the pair rows per relation are counted while the edge table
+    graph); the pair rows per relation are counted while the edge table
     is written and logged.  ``limit > 0`` loads only the first documents in
-    (volnr, fetched_at) order.  Re-running with the same input leaves the
-    tables unchanged: the upsert is idempotent.
+    (volnr, fetched_at) order.  Loading the same table again leaves the graph
+    unchanged.  Without ``store_root`` the graph holds this load alone; a store
+    given by path keeps what other tables brought.
     """
     docs = read_volume_docs_table(spark, data_dir)
     if limit > 0:
         docs = I.first_volumes(docs, limit)
+    root = store_root or default_store_root(spark, data_dir, "volume_docs", parameters=limit)
+    return upsert_documents(spark, docs, root, source=f"{table_path(data_dir, 'volume_docs')}|{limit}")
+
+
+def upsert_documents(
+    spark: SparkSession, docs: DataFrame, store_root: str, source: str, rejects: DataFrame | None = None
+) -> DataFrame:
+    """Upsert the graph of ``docs`` into a store; return the edges it now holds.
+
+    What the graph can't use is written beside it, with ``rejects`` if given
+    (volnr, paper_pos, reason, fetched_at).
+    """
     observation = Observation("relation_pair_rows")
-    batch = I.build_graph(docs, observation=observation)
-    store = GraphStore(spark, store_root or default_store_root(spark, data_dir))
-    stored = store.upsert(batch, observation=observation, rejects=I.quarantine(docs))
+    quarantined = I.quarantine(docs)
+    if rejects is not None:
+        quarantined = quarantined.unionByName(rejects)
+    stored = GraphStore(spark, store_root).upsert(I.build_graph(docs, observation=observation), source, quarantined)
+    if not stored.edges.isEmpty():  # nothing is counted where nothing is written
+        log.info("pair rows per relation: %s", observation.get)
     return stored.edges.select("rel_type", "src_key", "dst_key")
 
 

@@ -1,145 +1,68 @@
-"""A versioned store of the node and edge tables on shared storage.
-
-Each upsert writes a complete new snapshot folder ``v=<n>-<tag>`` holding
-``nodes`` (partitioned by label) and ``edges`` (partitioned by rel_type) and
-then a ``_COMMITTED`` marker; readers take the committed snapshot with the
-largest ``n``.  A snapshot is never overwritten while it may be read, and a
-crash mid-write leaves an uncommitted folder that readers ignore.  Because
-the merge is idempotent (set union of edges, newest-version node
-properties), replaying a batch leaves the tables unchanged.
+"""The node and edge tables of a graph on shared storage, upserted part by part.
+
+A part holds the ``nodes`` (partitioned by label), ``edges`` (partitioned by
+rel_type) and ``rejects`` of one load.  Reading merges them: edges as a set, node
+properties from the newest version, so neither order nor repetition of loads matters.
 """
 
 from __future__ import annotations
 
-import logging
-import re
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from scholarflow.model import EDGE_COLUMNS, NODE_COLUMNS
-from scholarflow.operators.ingest import PropertyGraph, merge_graphs
+from scholarflow.operators.ingest import PropertyGraph, merge_repeats
+from scholarflow.sources.parts import Parts
 
-log = logging.getLogger(__name__)
+_NODES = ", ".join(f"{c} {'timestamp' if c == 'version' else 'string'}" for c in NODE_COLUMNS)
+_EDGES = ", ".join(f"{c} string" for c in EDGE_COLUMNS)
+_PARTITION_BY = {"nodes": "label", "edges": "rel_type"}
 
-_VERSION_DIR = re.compile(r"^v=(\d+)-([0-9a-f]+)$")
-_MARKER = "_COMMITTED"
+#: Parts from which on a store is folded into one before the next is added.
+MANY_PARTS = 64
 
 
-class _Fs:
-    """Listing and marker files through the Hadoop file system of the path."""
+class GraphStore:
+    """Node and edge tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path_cls = jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_cls(root)
-        self._fs = self._root.getFileSystem(conf)
-
-    def children(self) -> list[str]:
-        if not self._fs.exists(self._root):
-            return []
-        return [st.getPath().getName() for st in self._fs.listStatus(self._root) if st.isDirectory()]
-
-    def exists(self, *parts: str) -> bool:
-        return self._fs.exists(self._path_cls(self._root, "/".join(parts)))
+        self.parts = Parts(spark, root)
 
-    def touch(self, *parts: str) -> None:
-        self._fs.create(self._path_cls(self._root, "/".join(parts)), True).close()
+    def load(self, only: str | None = None, but: str | None = None) -> PropertyGraph | None:
+        """The merged graph, or None before the first load.
 
+        ``only`` reads what one source brought, ``but`` what all others did."""
+        if not len(self.parts):
+            return None
+        parts = self.parts.names(only, but)
+        nodes = self.parts.read("nodes", _NODES, parts).select(*NODE_COLUMNS)
+        graph = PropertyGraph(nodes=nodes, edges=self.parts.read("edges", _EDGES, parts).select(*EDGE_COLUMNS))
+        return graph if len(parts) == 1 else merge_repeats(graph)
 
-class GraphStore:
-    """Node and edge tables under ``root``, upserted snapshot by snapshot."""
+    def upsert(self, batch: PropertyGraph, source: str | None = None, rejects: DataFrame | None = None) -> PropertyGraph:
+        """Add a batch and return the merged graph.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._fs = _Fs(spark, self.root)
-
-    def _committed(self) -> list[tuple[int, str]]:
-        out = []
-        for name in self._fs.children():
-            m = _VERSION_DIR.match(name)
-            if m and self._fs.exists(name, _MARKER):
-                out.append((int(m.group(1)), name))
-        return sorted(out)
-
-    def latest_version(self) -> int:
-        committed = self._committed()
-        return committed[-1][0] if committed else 0
-
-    def load(self) -> PropertyGraph | None:
-        committed = self._committed()
-        if not committed:
-            return None
-        folder = f"{self.root}/{committed[-1][1]}"
-        # A snapshot without rows has no file that could name its columns.
-        schemas = [", ".join(f"{c} {'timestamp' if c == 'version' else 'string'}" for c in columns) for columns in (NODE_COLUMNS, EDGE_COLUMNS)]
-        nodes = self.spark.read.schema(schemas[0]).parquet(f"{folder}/nodes").select(*NODE_COLUMNS)
-        edges = self.spark.read.schema(schemas[1]).parquet(f"{folder}/edges").select(*EDGE_COLUMNS)
-        return PropertyGraph(nodes=nodes, edges=edges)
-
-    def upsert(
-        self,
-        batch: PropertyGraph,
-        version: int | None = None,
-        observation: Observation | None = None,
-        rejects: DataFrame | None = None,
-    ) -> PropertyGraph:
-        """Merge ``batch`` into the latest snapshot and commit a new one.
-
-        With ``version`` (e.g. a stream's batch id + 1), a version at or below
-        the latest committed one is taken as already applied and skipped.
-        ``rejects`` (the batch's quarantined rows) are written beside the
-        snapshot's tables.
+        ``source`` names what was loaded: loading it again replaces what it gave
+        before.  ``rejects`` are rows that were set aside on the way.
         """
-        latest = self.latest_version()
-        if version is not None and version <= latest:
-            log.info("graph store %s: version %d already committed", self.root, version)
-            return self.load()
-        current = self.load()
-        merged = batch if current is None else merge_graphs(current, batch)
-        target = version if version is not None else latest + 1
-        name = f"v={target:09d}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.root}/{name}"
-        (
-            merged.edges.select(*EDGE_COLUMNS)
-            .repartition("rel_type", "src_id")
-            .write.partitionBy("rel_type")
-            .parquet(f"{folder}/edges")
-        )
-        if observation is not None:
-            log.info("pair rows per relation: %s", observation.get)
-        (
-            merged.nodes.select(*NODE_COLUMNS)
-            .repartition("label", "key")
-            .write.partitionBy("label")
-            .parquet(f"{folder}/nodes")
-        )
+        source = source or uuid.uuid4().hex
+        if len(self.parts) >= MANY_PARTS and not self.parts.has(source):
+            self._fold(rejects)
+        tables = {"edges": batch.edges.select(*EDGE_COLUMNS), "nodes": batch.nodes.select(*NODE_COLUMNS)}
         if rejects is not None:
-            rejects.write.parquet(f"{folder}/rejects")
-        self._fs.touch(name, _MARKER)
+            tables["rejects"] = rejects
+        self.parts.add(source, tables, _PARTITION_BY)
         return self.load()
 
-    def rejects(self) -> DataFrame | None:
-        """Quarantined rows written with the latest snapshot, if any."""
-        committed = self._committed()
-        if not committed or not self._fs.exists(committed[-1][1], "rejects"):
-            return None
-        return self.spark.read.parquet(f"{self.root}/{committed[-1][1]}/rejects")
-
-
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` as parquet to a new ``path`` and return it read back.
-
-    The path must not exist yet: nothing is overwritten."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
+    def _fold(self, like: DataFrame | None) -> None:
+        """Fold all parts into one, with rejects of the columns of ``like``."""
+        graph = self.load()
+        tables = {"edges": graph.edges, "nodes": graph.nodes}
+        if like is not None:
+            tables["rejects"] = self.parts.read("rejects", like.schema)
+        self.parts.rebase(tables, _PARTITION_BY)
+
+    def rejects(self, schema: str) -> DataFrame:
+        """All rows set aside by the loads that count."""
+        return self.parts.read("rejects", schema)

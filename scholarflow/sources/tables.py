@@ -7,6 +7,7 @@ narrow and filters reach the parquet reader.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,32 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
+def input_key(spark: SparkSession, *paths: str, parameters: object = None) -> str:
+    """A short key of the present state of some inputs: their paths, sizes, file
+    counts and modification times, and any parameters.
+
+    What is stored under it belongs to exactly this input.
+    """
+    parts = [repr(parameters)]
+    for path in paths:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        summary, status = fs.getContentSummary(hpath), fs.getFileStatus(hpath)
+        parts.append(f"{path.rstrip('/')}|{status.getModificationTime()}-{summary.getLength()}-{summary.getFileCount()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
+
+
+def stream_key(spark: SparkSession, path: str) -> str:
+    """A short key of a table that files are added to: its path and its oldest file.
+
+    New files leave the key as it is; a table written anew gets another.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [(s.getModificationTime(), s.getPath().getName()) for s in fs.listStatus(hpath) if s.isFile() and s.getPath().getName()[0] not in "._"]
+    return hashlib.sha1(f"{path.rstrip('/')}|{min(files, default=None)}".encode()).hexdigest()[:20]
+
+
 def read_volume_docs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Volume documents under the fixed nested schema.
 

@@ -12,8 +12,6 @@ trigger with the same code.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +23,7 @@ from scholarflow.operators import ingest as I
 from scholarflow.operators import reports as R
 from scholarflow.session import scratch_path
 from scholarflow.sources.graph_store import GraphStore
-from scholarflow.sources.tables import table_path
+from scholarflow.sources.tables import stream_key, table_path
 from scholarflow.streaming.stores import BatchLog, KeyedStore
 
 PAPER_TEXT_SCHEMA = T.StructType(
@@ -55,14 +53,17 @@ INDEX_PAGE_SCHEMA = T.StructType(
         T.StructField("html", T.StringType()),
     ]
 )
-REJECT_SCHEMA = "source string, id bigint, volnr string, item_pos int, reason string"
+PAPER_FIELDS = "url string, volnr string, text_id bigint, fetched_at timestamp, abstract string, keywords array<string>"
+VOLUME_FIELDS = (
+    "page_id bigint, volnr string, title string, urn string, pubyear string, volacronym string, "
+    "voltitle string, fulltitle string, loctime string, fetched_at timestamp, paper_count bigint"
+)
 
 
 def _root(spark: SparkSession, name: str, source: str, root: str | None) -> str:
     if root:
         return root.rstrip("/")
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
-    return scratch_path(spark, "streams", name, digest)
+    return scratch_path(spark, "streams", name, stream_key(spark, source))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -97,7 +98,7 @@ def ingest_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        store.upsert(I.build_graph(batch), version=batch_id + 1, rejects=I.quarantine(batch))
+        store.upsert(I.build_graph(batch), source=str(batch_id), rejects=I.quarantine(batch))
         batch.unpersist()
 
     _run(_file_stream(spark, docs_path, VOLUME_DOC_SCHEMA, files_per_batch), upsert, f"{root}/checkpoint")
@@ -131,7 +132,7 @@ def stream_paper_extraction(spark: SparkSession, data_dir: str, root: str | None
     """Abstract and keywords of each paper from its latest decoded text."""
     path = table_path(data_dir, "paper_texts")
     root = _root(spark, "stream_paper_extraction", path, root)
-    store = KeyedStore(spark, f"{root}/papers", "url", ["fetched_at", "text_id"])
+    store = KeyedStore(spark, f"{root}/papers", "url", ["fetched_at", "text_id"], PAPER_FIELDS)
     rejects = BatchLog(spark, f"{root}/rejects")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -139,7 +140,7 @@ def stream_paper_extraction(spark: SparkSession, data_dir: str, root: str | None
         results = X.with_text_fields(batch.where(F.col("text").isNotNull())).select(
             "url", "volnr", "text_id", "fetched_at", "abstract", "keywords"
         )
-        store.upsert(results, batch_id + 1)
+        store.upsert(results, batch_id)
         rejects.append(
             batch.where(F.col("text").isNull()).select(
                 F.lit("paper_texts").alias("source"),
@@ -153,19 +154,14 @@ def stream_paper_extraction(spark: SparkSession, data_dir: str, root: str | None
         batch.unpersist()
 
     _run(_file_stream(spark, path, PAPER_TEXT_SCHEMA, 1), upsert, f"{root}/checkpoint")
-    out = store.load()
-    if out is None:
-        return spark.createDataFrame(
-            [], "url string, volnr string, text_id bigint, fetched_at timestamp, abstract string, keywords array<string>"
-        )
-    return out.select("url", "volnr", "text_id", "fetched_at", "abstract", "keywords")
+    return store.load()
 
 
 def stream_volume_extraction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Metadata of each volume from its latest successful contents page."""
     path = table_path(data_dir, "volume_pages")
     root = _root(spark, "stream_volume_extraction", path, root)
-    store = KeyedStore(spark, f"{root}/volumes", "volnr", ["fetched_at", "page_id"])
+    store = KeyedStore(spark, f"{root}/volumes", "volnr", ["fetched_at", "page_id"], VOLUME_FIELDS)
     rejects = BatchLog(spark, f"{root}/rejects")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -180,7 +176,7 @@ def stream_volume_extraction(spark: SparkSession, data_dir: str, root: str | Non
                 "fetched_at", F.coalesce(F.col("paper_count"), F.lit(0)).cast("bigint").alias("paper_count"),
             )
         )
-        store.upsert(rows, batch_id + 1)
+        store.upsert(rows, batch_id)
         failed = E.failed_pages(batch).select(
             F.lit("volume_pages").alias("source"),
             F.col("page_id").alias("id"),
@@ -192,15 +188,7 @@ def stream_volume_extraction(spark: SparkSession, data_dir: str, root: str | Non
         batch.unpersist()
 
     _run(_file_stream(spark, path, VOLUME_PAGE_SCHEMA, 1), upsert, f"{root}/checkpoint")
-    out = store.load()
-    cols = "page_id, volnr, title, urn, pubyear, volacronym, voltitle, fulltitle, loctime, fetched_at, paper_count"
-    if out is None:
-        return spark.createDataFrame(
-            [],
-            "page_id bigint, volnr string, title string, urn string, pubyear string, volacronym string, "
-            "voltitle string, fulltitle string, loctime string, fetched_at timestamp, paper_count bigint",
-        )
-    return out.select(*[c.strip() for c in cols.split(",")])
+    return store.load()
 
 
 def stream_new_volumes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,83 +1,44 @@
-"""Stores that streaming jobs upsert into, batch by batch.
+"""Stores that streaming jobs write into, batch by batch.
 
-Both keep every committed state in its own folder with a ``_COMMITTED``
-marker and never overwrite a folder that may be read.  A micro-batch is
-applied under its batch id; an id already committed is skipped, so a batch
-replayed after a restart changes nothing.
+A micro-batch is a part of its own, named by its id: one replayed after a stop takes
+the place of what it wrote before, and so changes nothing.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from scholarflow.operators.extraction import latest_by
-from scholarflow.sources.graph_store import _Fs
-
-_MARKER = "_COMMITTED"
+from scholarflow.sources.graph_store import MANY_PARTS
+from scholarflow.sources.parts import Parts
 
 
 class KeyedStore:
     """A table with one row per key: the row with the largest ordering
     columns wins, whatever the order in which rows arrive."""
 
-    _DIR = re.compile(r"^v=(\d+)-([0-9a-f]+)$")
-
-    def __init__(self, spark: SparkSession, root: str, key: str, order: list[str]):
-        self.spark, self.root, self.key, self.order = spark, root.rstrip("/"), key, order
-        self._fs = _Fs(spark, self.root)
+    def __init__(self, spark: SparkSession, root: str, key: str, order: list[str], schema: str):
+        self.key, self.order, self.schema = key, order, schema
+        self._parts = Parts(spark, root)
 
-    def _committed(self) -> list[tuple[int, str]]:
-        out = []
-        for name in self._fs.children():
-            m = self._DIR.match(name)
-            if m and self._fs.exists(name, _MARKER):
-                out.append((int(m.group(1)), name))
-        return sorted(out)
+    def load(self) -> DataFrame:
+        rows = self._parts.read("rows", self.schema)
+        return latest_by(rows, self.key, self.order).select(*rows.columns)
 
-    def latest_version(self) -> int:
-        c = self._committed()
-        return c[-1][0] if c else 0
-
-    def load(self) -> DataFrame | None:
-        c = self._committed()
-        return self.spark.read.parquet(f"{self.root}/{c[-1][1]}/data") if c else None
-
-    def upsert(self, batch: DataFrame, version: int) -> None:
-        if version <= self.latest_version():
-            return
-        current = self.load()
-        rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-        merged = latest_by(rows, self.key, self.order).select(*batch.columns)
-        name = f"v={version:09d}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(f"{self.root}/{name}/data")
-        self._fs.touch(name, _MARKER)
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        if len(self._parts) >= MANY_PARTS and not self._parts.has(str(batch_id)):
+            self._parts.rebase({"rows": self.load()})
+        self._parts.add(str(batch_id), {"rows": latest_by(batch, self.key, self.order)})
 
 
 class BatchLog:
-    """Append-only output: each batch's rows in a folder of their own."""
+    """Append-only output: the rows of every batch, repeats kept."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self._fs = _Fs(spark, self.root)
-
-    def _folder(self, batch_id: int) -> str:
-        return f"batch={batch_id:09d}"
+        self._parts = Parts(spark, root)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        folder = self._folder(batch_id)
-        if self._fs.exists(folder, _MARKER):
-            return
-        rows.write.mode("errorifexists").parquet(f"{self.root}/{folder}/part-{uuid.uuid4().hex[:8]}")
-        self._fs.touch(folder, _MARKER)
+        self._parts.add(str(batch_id), {"rows": rows})
 
     def read(self, schema: str) -> DataFrame:
-        folders = [n for n in self._fs.children() if self._fs.exists(n, _MARKER)]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        paths = []
-        for n in folders:
-            paths.append(f"{self.root}/{n}/*")
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._parts.read("rows", schema)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from scholarflow.model import VOLUME_DOC_SCHEMA
 from scholarflow.operators import communities as C
 from scholarflow.operators import graph as G
 from scholarflow.plans import community_jobs as J
@@ -185,3 +186,19 @@ def test_detect_communities(spark, sf0001):
         assert not seen & set(r.node_ids)
         seen |= set(r.node_ids)
     assert len({r.community_id for r in rows}) == len(rows)
+
+
+def test_compare_communities(spark, tmp_path):
+    """Two groups of five papers around a volume each, joined by nothing (made up for the test)."""
+    papers = [[([], [], f"u{v}{i}", None, None, None) for i in range(5)] for v in range(2)]
+    docs = spark.createDataFrame([(f"Vol-{v}", *[None] * 6, None, papers[v], None) for v in range(2)], VOLUME_DOC_SCHEMA)
+    docs.write.parquet(f"{tmp_path}/some/volume_docs.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/none/volume_docs.parquet")
+    names = ["labelPropagation", "louvain", "labelPropagation"]
+    found = J.compare_communities(spark, f"{tmp_path}/some", names).collect()
+    assert [tuple(r) for r in found] == [(name, 12, 2, 12, 6, 0.5) for name in names[:2]]
+    assert [tuple(r) for r in J.compare_communities(spark, f"{tmp_path}/none").collect()] == [
+        ("louvain", 0, 0, 0, 0, 0.0), ("labelPropagation", 0, 0, 0, 0, 0.0)
+    ]
+    with pytest.raises(ValueError):
+        J.compare_communities(spark, f"{tmp_path}/some", ["leiden"])

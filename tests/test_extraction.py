@@ -1,6 +1,7 @@
 """Extraction from pages and paper texts: worked examples, SQL statements of
 the page rules, and laws that hold over the whole table of texts."""
 
+import html
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,8 +112,41 @@ def test_class_names_compare_exactly(spark):
 
 
 def test_anchor_names_in_any_quotes(spark):
-    df = spark.createDataFrame([("""<a name='Vol-1'></a><a name=Vol-2></a><a name="Vol-3" href=x></a>""",)], "html string")
-    assert df.select(H.anchor_names(F.col("html"), "Vol-")).first()[0] == ["Vol-1", "Vol-2", "Vol-3"]
+    page = """<a name='Vol-1'></a><a name=Vol-2></a><a name="Vol-3" href=x></a><a name="Vol-7 bis"></a><a title='a>b' name='Vol-8 "x"'></a>"""
+    df = spark.createDataFrame([(page,)], "html string")
+    assert df.select(H.anchor_names(F.col("html"), "Vol-")).first()[0] == ["Vol-1", "Vol-2", "Vol-3", "Vol-7 bis", 'Vol-8 "x"']
+
+
+# A contents page with elements inside others of their type (made up for the test).
+NESTED_PAGE = """<title>T &copy; &eacute;&amp;lt;</title><!-- <span class="CEURURN">commented out</span> -->
+<span class="CEURURN"><span>urn:x</span></span><span class='a CEURPUBYEAR b'>2021</span><span class=CEURLOCTIME>Oslo</span>
+<span class="CEURVOLTITLE">one <span>two</span></span><span data-class="CEURVOLACRONYM">not this</span>
+<span class="CEURVOLEDITOR"><span><b>Ada</b></span></span><span class="CEURVOLEDITOR">Bo</span>
+<div class="CEURTOC"><div class="session">Session 1</div><ol>
+<li><a href="p1.pdf?a=1&amp;b=2"><span class="CEURTITLE"><span>One</span></span></a><div>note</div><span class="CEURAUTHOR"><span>Ada</span></span></li>
+<li>Part <ul><li><a href='p2.pdf'><span class="CEURTITLE">Two</span></a><span class="CEURAUTHOR">Bo</span></ul></li>
+<li><a href=p3.pdf><span class="CEURTITLE">Three</span></a><span class="CEURAUTHOR">Cy</span>
+<li><a href="p4.pdf"><span class="CEURTITLE">Four</span></a></ol></div>
+<ul><li><a href="other.pdf"><span class="CEURTITLE">outside</span></a></li></ul>
+<DIV CLASS="CEURTOC"><UL><LI><A HREF="p5.pdf"><SPAN CLASS="CEURTITLE">Five</SPAN></A></LI></UL></DIV>"""
+
+
+def test_nested_page(spark):
+    pages = spark.createDataFrame([(1, "Vol-9", "h/", 200, NESTED_PAGE)], "page_id long, volnr string, url string, status int, html string")
+    assert tuple(E.volume_metadata(pages).first()) == (1, "Vol-9", "T © é&lt;", "urn:x", "2021", None, None, None, "Oslo")
+    assert [r.name for r in E.volume_editors(pages).orderBy("pos").collect()] == ["Ada", "Bo"]
+    papers = [(r.item_pos, r.url, r.title) for r in E.volume_papers(pages).orderBy("item_pos").collect()]
+    # The second item holds an inner list, whose paper is its first one too.
+    assert papers == [(0, "h/p1.pdf?a=1&b=2", "One"), (1, "h/p2.pdf", "Two"), (2, "h/p2.pdf", "Two"), (3, "h/p3.pdf", "Three"),
+                      (4, "h/p4.pdf", "Four"), (5, "h/p5.pdf", "Five")]
+    authors = [(r.item_pos, r.name) for r in E.paper_authors(pages).orderBy("item_pos", "pos").collect()]
+    assert authors == [(0, "Ada"), (1, "Bo"), (2, "Bo"), (3, "Cy")]
+
+
+def test_character_references(spark):
+    cases = ["a &amp; b", "&amp;amp;", "&#65;&#x42;&#128;", "&nosuch; &", "AT&T &copy 2020", "&nbsp;&hellip;&ngE;", "", "&#8203;x"]
+    df = spark.createDataFrame([(c,) for c in cases], "c string")
+    assert [r[0] for r in df.select(H.decode_entities(F.col("c"))).collect()] == [html.unescape(c) for c in cases]
 
 
 def test_index_and_saved_files(spark):
