@@ -32,6 +32,8 @@ CODE = 8
 _U = np.uint64
 _PLACE = _U((1 << 31) - 1)
 _KEY = ("doc", "digest")
+#: Places in a bitmap of anchors, 64 MB; up to an eighth of them are used.
+_SPOTS = 1 << 29
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -70,6 +72,19 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def _located(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Anchors of a slice: their places, rows, hashes, the ends of what windows with
+    them can reach, and the hashes of that."""
+    sums = running_sums(data)
+    place = _anchors(data, at, sums, size)
+    row = np.searchsorted(at, place, "right") - 1
+    low = np.maximum(place - (size - ANCHOR), at[row])
+    high = np.minimum(place + size, at[row + 1])
+    gram = mix(stretch_hash(sums, place, place + ANCHOR)).view(np.int64)
+    around = mix(stretch_hash(sums, low, high) + mix((place - low).astype(np.uint64) * _U(1024) + (high - place).astype(np.uint64)))
+    return place, row, gram, low, high, around.view(np.int64)
+
+
 def _find_anchors(docs: DataFrame, size: int) -> DataFrame:
     """For each anchor its place, hash, and the hash of its surroundings: all that
     windows with this anchor can reach, as far as the document goes."""
@@ -77,24 +92,59 @@ def _find_anchors(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, at in slices(batch.column("text")):
-                sums = running_sums(data)
-                place = _anchors(data, at, sums, size)
-                row = np.searchsorted(at, place, "right") - 1
-                low = np.maximum(place - (size - ANCHOR), at[row])
-                high = np.minimum(place + size, at[row + 1])
-                gram = stretch_hash(sums, place, place + ANCHOR)
-                around = mix(stretch_hash(sums, low, high) + mix((place - low).astype(np.uint64) * _U(1024) + (high - place).astype(np.uint64)))
+                place, row, gram, low, high, around = _located(data, at, size)
                 keys = [batch.column(c).take(pa.array(row + first)) for c in _KEY]
-                columns = [*keys, pa.array(place - at[row]), pa.array(low - at[row]), pa.array(high - at[row]), pa.array(mix(gram).view(np.int64)), pa.array(around.view(np.int64))]
+                columns = [*keys, *(pa.array(c) for c in (place - at[row], low - at[row], high - at[row], gram, around))]
                 yield pa.RecordBatch.from_arrays(columns, [*_KEY, "place", "low", "high", "gram", "around"])
 
     return docs.mapInArrow(run, "doc long, digest long, place long, low long, high long, gram long, around long")
 
 
+def _in_place(wanted: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The surroundings of chosen anchors, read where the texts lie.
+
+    A bitmap of fixed size names the chosen ones to all tasks, and the texts aren't
+    shuffled.  It lets a few others through, which changes nothing: what their
+    windows share with another anchor's is repeated indeed.
+    """
+    reach = size - ANCHOR
+    # The same number is computed from numpy columns below.
+    spot = F.expr(f"(digest ^ (place * 2654435761) ^ (pmod(doc, 2147483648) * 2246822519)) & {_SPOTS - 1}")
+    words = wanted.select(spot.alias("spot")).groupBy(F.shiftright("spot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(spot & 63 as int)))").alias("bits"))
+    marks = np.zeros(_SPOTS >> 6, np.int64)
+    found = words.toPandas()
+    marks[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(marks.view(np.uint64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = shared.value
+        ahead = np.arange(reach)
+        for batch in batches:
+            doc, digest = (batch.column(c).to_numpy() for c in _KEY)
+            for first, data, at in slices(batch.column("text")):
+                place, row, gram, low, high, _ = _located(data, at, size)
+                inside = place - at[row]
+                spot = (digest[row + first] ^ (inside * 2654435761) ^ (doc[row + first] % (1 << 31) * 2246822519)) & (_SPOTS - 1)
+                chosen = np.flatnonzero((marks[spot >> 6] >> (spot & 63).astype(np.uint64)) & _U(1))
+                for some in np.array_split(chosen, len(chosen) // 4096 + 1):
+                    p, a, b = (x[some, None] for x in (place, low, high))
+                    before, after = p - 1 - ahead, p + ANCHOR + ahead
+                    table = np.hstack([np.where(before >= a, data[np.maximum(before, 0)], 0), np.where(after < b, data[np.minimum(after, len(data) - 1)], 0)])
+                    starts = at[row[some]]
+                    keys = [batch.column(c).take(pa.array(row[some] + first)) for c in _KEY]
+                    columns = [*keys, *(pa.array(c) for c in (gram[some], place[some] - starts, low[some] - starts, high[some] - starts))]
+                    rows = np.arange(len(some) + 1) * 2 * reach
+                    yield pa.RecordBatch.from_arrays([*columns, binary_column(table.astype(np.uint8).ravel(), rows)], [*_KEY, "gram", "place", "low", "high", "bytes"])
+
+    return docs.mapInArrow(run, "doc long, digest long, gram long, place long, low long, high long, bytes binary")
+
+
 def _surroundings(wanted: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """The bytes before and after chosen anchors, nearest first, padded with zeros."""
+    if wanted.count() <= _SPOTS // 8:
+        return _in_place(wanted, docs, size)
     reach = size - ANCHOR
-    spots = wanted.groupBy(*_KEY).agg(F.collect_list(F.struct("gram", "place", "low", "high", "crowded")).alias("spots"))
+    spots = wanted.groupBy(*_KEY).agg(F.collect_list(F.struct("gram", "place", "low", "high")).alias("spots"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,10 +160,10 @@ def _surroundings(wanted: DataFrame, docs: DataFrame, size: int) -> DataFrame:
                     table[k, reach : reach + b - p - ANCHOR] = data[p + ANCHOR : b]
                 keys = [pa.array(np.full(len(place), batch.column(c)[i].as_py())) for c in _KEY]
                 rows = np.arange(len(place) + 1) * 2 * reach
-                columns = [*keys, *(spots.field(c) for c in ("gram", "place", "low", "high", "crowded")), binary_column(table.ravel(), rows)]
-                yield pa.RecordBatch.from_arrays(columns, [*_KEY, "gram", "place", "low", "high", "crowded", "bytes"])
+                columns = [*keys, *(spots.field(c) for c in ("gram", "place", "low", "high")), binary_column(table.ravel(), rows)]
+                yield pa.RecordBatch.from_arrays(columns, [*_KEY, "gram", "place", "low", "high", "bytes"])
 
-    schema = "doc long, digest long, gram long, place long, low long, high long, crowded boolean, bytes binary"
+    schema = "doc long, digest long, gram long, place long, low long, high long, bytes binary"
     return docs.join(spots, list(_KEY)).dropDuplicates(list(_KEY)).select(*_KEY, "text", "spots").mapInArrow(run, schema)
 
 
@@ -144,7 +194,7 @@ def repeated_starts(grams: np.ndarray, table: np.ndarray, before: np.ndarray, af
     return found
 
 
-def _resolve(rows: DataFrame, size: int) -> DataFrame:
+def _resolve(rows: DataFrame, size: int, blocks: int) -> DataFrame:
     """Repeated stretches around anchors of one hash with different surroundings."""
     reach = size - ANCHOR
     schema = "doc long, digest long, low long, high long"
@@ -159,7 +209,6 @@ def _resolve(rows: DataFrame, size: int) -> DataFrame:
         keys = [table.column(c).take(pa.array(row)) for c in _KEY]
         return pa.table([*keys, pa.array(place[row] - last + 1), pa.array(place[row] - first + size)], [*_KEY, "low", "high"])
 
-    blocks = max(1, -(-rows.count() // BLOCK))
     return rows.groupBy(F.pmod("gram", F.lit(blocks))).applyInArrow(run, schema)
 
 
@@ -232,8 +281,10 @@ def repeated_stretches(docs: DataFrame, size: int = SIZE) -> DataFrame:
     whole = anchors.join(around.where("n > 1").select("gram", "around"), ["gram", "around"]).select(*_KEY, "low", "high")
     # Different ones: one of each kind is compared with the others.
     wanted = around.where("kinds > 1").select("gram", "one.*", (F.col("kinds") > BLOCK).alias("crowded"))
-    rows = _surroundings(wanted, docs, size).checkpoint()
-    parts = _resolve(rows.where("not crowded"), size).unionByName(_count_windows(rows.where("crowded"), size))
+    few, many = wanted.where("not crowded"), wanted.where("crowded")
+    parts = _resolve(_surroundings(few, docs, size), size, max(1, -(-few.count() // BLOCK)))
+    if not many.isEmpty():
+        parts = parts.unionByName(_count_windows(_surroundings(many, docs, size), size))
     return whole.unionByName(parts).groupBy(*_KEY).agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("stretches"))
 
 
