@@ -1,7 +1,7 @@
 """Judging documents by two classifiers that teach each other.
 
 One view reads the words, the other only the page's metadata and layout.  Each
-is trained on the labelled documents, labels the unlabelled ones it is sure of,
+is trained on the labelled documents, labels all those it is sure of,
 and learns from what the other was sure of.  Their calibrated scores are then
 combined to judge every document.
 """
@@ -25,7 +25,7 @@ STEPS = 12
 #: How clearly a word must tell good from bad documents to count.
 CLEAR = 2.5
 #: Labelled documents that the classifiers are fitted on at most, half of them good.
-#: Of the unlabelled ones, they learn from all that either is sure of.
+#: Beyond the labels, they learn from all documents that either is sure of.
 LABELLED = 6000
 
 _U = np.uint64
@@ -155,7 +155,7 @@ def _layout_view(steps: np.ndarray) -> View:
 def co_train(text: View, layout: np.ndarray, target: np.ndarray, share: float, teach: Callable[[Judge], list[np.ndarray]], rounds: int = 2) -> Judge:
     """Fit both views on labelled documents and on what they teach each other.
 
-    ``teach`` has a judge label all unlabelled documents, and returns each view's
+    ``teach`` has a judge label all documents, and returns each view's
     counts of those that the other one was sure of.  A fifth of the labelled rows
     is held back to calibrate the scores and to learn how to combine them.
     ``share`` is the share of good documents among all labelled ones, which the
@@ -234,9 +234,12 @@ def _sample(docs: DataFrame, marked: DataFrame, labelled: int) -> tuple[View, np
     return View(index, value, offsets, 1 << TEXT_BITS), layout.reshape(-1, _LAYOUT), good, share
 
 
-def _teach(free: DataFrame, judge: Judge, sure: float = 0.98) -> list[np.ndarray]:
-    """Counts of all unlabelled documents for each view, by what the other is sure of."""
-    model = free.sparkSession.sparkContext.broadcast(judge)
+def _teach(docs: DataFrame, judge: Judge, sure: float = 0.98) -> list[np.ndarray]:
+    """Counts of all documents for each view, by what the other is sure of.
+
+    Their labels play no part here.  Labelled documents, which are few, stay in:
+    leaving them out would take a shuffle of all texts."""
+    model = docs.sparkSession.sparkContext.broadcast(judge)
     sizes = (1 << TEXT_BITS, _LAYOUT * (STEPS + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +259,7 @@ def _teach(free: DataFrame, judge: Judge, sure: float = 0.98) -> list[np.ndarray
             feature = np.flatnonzero(table.any(axis=0))
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(feature), view)), *(pa.array(c) for c in (feature, *table[:, feature]))], ["view", "feature", "bad", "good"])
 
-    rows = free.select("text", "source", "lang").mapInArrow(run, "view long, feature long, bad long, good long")
+    rows = docs.select("text", "source", "lang").mapInArrow(run, "view long, feature long, bad long, good long")
     sums = rows.groupBy("view", "feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
     view, feature, bad, good = (sums.column(c).to_numpy() for c in ("view", "feature", "bad", "good"))
     found = [np.zeros((2, size + 1), np.int64) for size in sizes]
@@ -271,18 +274,18 @@ def judge_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
     Expects ``doc_id``, ``text``, ``source`` and ``lang``, and labels with
     ``doc_id`` and ``good`` (1 or 0).  Returns the input columns with quality
     (the chance that a document is good) and accepted; columns of these names are replaced.
-    The classifiers are fitted on a sample of the labelled documents, of bounded
-    size, and on all unlabelled ones; every document is scored.  Null and empty texts are judged by their layout; a null source or
-    language counts as an empty one.  Repeated rows are judged alike.  Without labels of
-    both kinds nothing can be told apart, and all are accepted with a null score.
+    The classifiers are fitted on the labels of a sample, of bounded size, and on what
+    they make of all documents; every document is scored.  Null and empty texts are
+    judged by their layout; a null source or language counts as an empty one.  Repeated
+    rows are judged alike.  Without labels of both kinds nothing can be told apart,
+    and all are accepted with a null score.
     """
     marked = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
     text, layout, good, share = _sample(docs, marked, labelled)
     kept = [f for f in docs.schema.fields if f.name not in ("quality", "accepted")]
     if len(np.unique(good)) < 2:
         return docs.select(*(f"`{f.name}`" for f in kept), F.lit(None).cast("double").alias("quality"), F.lit(True).alias("accepted"))
-    free = docs.join(marked, "doc_id", "left_anti")
-    model = docs.sparkSession.sparkContext.broadcast(co_train(text, layout, good, share, lambda judge: _teach(free, judge)))
+    model = docs.sparkSession.sparkContext.broadcast(co_train(text, layout, good, share, lambda judge: _teach(docs, judge)))
     names = [*(f.name for f in kept), "quality", "accepted"]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "quality double, accepted boolean"])
 
