@@ -172,7 +172,9 @@ def nearest(
                     yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(score), batch.column("ids").take(pa.array(best))], ["asked", "score", "ids"])
 
     near = held.unionByName(asked).repartition("leaf").sortWithinPartitions("leaf", "held").mapInArrow(rank, "asked long, score double, ids array<long>")
-    near = near.distinct().select("asked", "score", F.explode("ids").alias("vec_id"))
+    # The best vectors first, those that tie for the last place included, and then their ids.
+    near = near.distinct().selectExpr("*", "rank() over (partition by asked order by score desc) as place").where(F.col("place") <= k + 1)
+    near = near.select("asked", "score", F.explode("ids").alias("vec_id"))
     best = near.selectExpr("*", "row_number() over (partition by asked order by score desc, vec_id) as nth").where(F.col("nth") <= k + 1)
     queries = rows.where("asks").select(F.col("vec_id").alias("query_id"), F.col("same").alias("asked")).distinct()
     return (
