@@ -21,6 +21,11 @@ from scholarflow.session import ensure_checkpoint_dir
 from scholarflow.sources.tables import read_table
 
 
+_DEPTH = 7
+#: Queries that a task holds while it reads a leaf.
+_QUERIES = 50_000
+
+
 class Forest:
     """Random-projection trees of one depth, fitted on a sample.
 
@@ -94,9 +99,9 @@ def nearest(
     non-finite members take no part.
 
     The forest is fitted on at most ``sample`` vectors, but all are indexed.
-    Trees are deep enough for leaves of about ``leaf`` vectors, as far as the
-    sample can carry them.  A query searches ``share`` of all leaves up to a
-    depth of 10, and as many beyond.  Equal vectors are searched as one that
+    Trees are deep enough for leaves of about ``leaf`` vectors, but have 128 leaves at
+    most: leaves then grow with the table, and what a query gathers from them doesn't.
+    A query searches ``share`` of all leaves at every size.  Equal vectors are searched as one that
     stands for its k + 1 smallest ids: no query can have more of them among its
     k nearest.  A table of few vectors is one leaf, and so searched whole.
     """
@@ -123,9 +128,9 @@ def nearest(
     count = distinct.count()
     fit = distinct.where(F.pmod("same", F.lit(1 << 20)) < (1 << 20) * min(1.0, 2 * sample / count)).select("embedding").limit(sample)
     points = _unit(np.array([r[0] for r in fit.collect()]))
-    depth = max(0, min(int(math.log2(max(1, count / leaf))), int(math.log2(max(1, len(points) / 4)))))
+    depth = max(0, min(int(math.log2(max(1, count / leaf))), _DEPTH, int(math.log2(max(1, len(points) / 4)))))
     forest = spark.sparkContext.broadcast(Forest(points, trees, depth))
-    wanted = max(trees, math.ceil(share * trees * (1 << min(depth, 10))))
+    wanted = max(trees, math.ceil(share * trees * (1 << depth)))
 
     def place(searching: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,6 +150,12 @@ def nearest(
     held = distinct.select("same", "embedding", "ids").mapInArrow(place(False), schema)
     asked = distinct.where("asks").select("same", "embedding", "ids").mapInArrow(place(True), schema)
 
+    # A leaf that very many queries search is read once for each slice of them.
+    parts = math.ceil(distinct.where("asks").count() * share / _QUERIES)
+    if parts > 1:
+        asked = asked.withColumn("leaf", F.col("leaf") * parts + F.pmod("same", F.lit(parts)))
+        held = held.withColumn("leaf", F.explode(F.sequence(F.col("leaf") * parts, F.col("leaf") * parts + parts - 1)))
+
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Leaf by leaf, its queries first, then what it holds in blocks."""
         leaf_now, queries, keys = None, [], []
