@@ -32,8 +32,8 @@ CODE = 8
 _U = np.uint64
 _PLACE = _U((1 << 31) - 1)
 _KEY = ("doc", "digest")
-#: Places in a bitmap of anchors, 64 MB; up to an eighth of them are used.
-_SPOTS = 1 << 29
+#: Places in a bitmap of anchors, 16 MB; up to an eighth of them are used.
+_SPOTS = 1 << 27
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -112,8 +112,8 @@ def _in_place(wanted: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     spot = F.expr(f"(digest ^ (place * 2654435761) ^ (pmod(doc, 2147483648) * 2246822519)) & {_SPOTS - 1}")
     words = wanted.select(spot.alias("spot")).groupBy(F.shiftright("spot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(spot & 63 as int)))").alias("bits"))
     marks = np.zeros(_SPOTS >> 6, np.int64)
-    found = words.toPandas()
-    marks[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    found = words.toArrow()
+    marks[found.column("word").to_numpy()] = found.column("bits").to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(marks.view(np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
