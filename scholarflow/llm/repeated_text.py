@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarflow.llm.bytetext import Words, binary_column, mix, running_sums, slices, stretch_hash, window_hash
+from scholarflow.llm.components import stored
 from scholarflow.llm.suffixes import deep_shallow_order, shared_lengths
-from scholarflow.session import ensure_checkpoint_dir
 from scholarflow.sources.tables import read_table
 
 SIZE = 400
@@ -271,12 +271,11 @@ def _passages(text: bytes, stretches: list[dict]) -> list[dict]:
 
 def repeated_stretches(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """Byte ranges covered by repeated windows, as a list for each keyed text."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    anchors = _find_anchors(docs, size).checkpoint()
+    anchors = stored(_find_anchors(docs, size))
     one = F.struct(*_KEY, "place", "low", "high")
     around = anchors.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(one).alias("one"))
     kinds = around.groupBy("gram").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).where("n > 1")
-    around = around.join(kinds.drop("n"), "gram").checkpoint()
+    around = stored(around.join(kinds.drop("n"), "gram"))
     # Equal surroundings: every window in them is repeated.
     whole = anchors.join(around.where("n > 1").select("gram", "around"), ["gram", "around"]).select(*_KEY, "low", "high")
     # Different ones: one of each kind is compared with the others.
