@@ -1,18 +1,17 @@
 """Collaboration prediction from node embeddings (Spark ML).
 
-Training pairs: every co-author pair (two people sharing an AUTHORED paper)
-is a positive; each positive (a, b) is matched with one negative (a, c),
-where c is a person picked by a hash of the pair among all people and not
-a co-author of a -- a deterministic negative sample, one per positive.  A
-pair's features are the element-wise product of the two FastRP embeddings
-(symmetric in the pair).  Pairs are split into training and held-out sets
-by a hash of the pair; a logistic regression is fitted on the first and
-scored (area under the ROC curve, by the rank-sum formula) on the second.
+Co-author pairs (two people sharing an AUTHORED paper) are positives; each
+positive (a, b) is matched with one negative (a, c), where c is a person
+picked by a hash of the pair among all people and never a co-author of a --
+a deterministic negative sample, one per positive.  A pair's features are the
+element-wise product of the two FastRP embeddings (symmetric in the pair).  A
+logistic regression is fitted on pairs of known papers and scored (area under the
+ROC curve, by the rank-sum formula) on pairs of papers it never saw.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +27,9 @@ def _pair_features(pairs: DataFrame, emb: DataFrame) -> DataFrame:
     )
 
 
-def training_pairs(coauthors: DataFrame, people: DataFrame) -> DataFrame:
+def training_pairs(coauthors: DataFrame, people: DataFrame, everyone: DataFrame) -> DataFrame:
     """(person1, person2, label) with person1 > person2: positives and one
-    hashed negative per positive."""
+    hashed negative per positive that isn't among ``everyone`` who co-authored."""
     pos = coauthors.select("person1", "person2", F.lit(1.0).alias("label"))
     indexed = global_rank(people.select("node_id").distinct(), [F.col("node_id").asc()], "idx")
     n = indexed.agg(F.max("idx")).first()[0] or 0
@@ -43,7 +42,7 @@ def training_pairs(coauthors: DataFrame, people: DataFrame) -> DataFrame:
     cand = pick.join(indexed, "idx").select(
         F.greatest("a", "node_id").alias("person1"), F.least("a", "node_id").alias("person2")
     ).where(F.col("person1") != F.col("person2")).distinct()
-    neg = cand.join(pos.select("person1", "person2"), ["person1", "person2"], "left_anti").select(
+    neg = cand.join(everyone.select("person1", "person2"), ["person1", "person2"], "left_anti").select(
         "person1", "person2", F.lit(0.0).alias("label")
     )
     return pos.unionByName(neg)
@@ -53,37 +52,27 @@ def area_under_roc(scored: DataFrame) -> float:
     """AUC of scores ``p`` against 0/1 ``label`` by the rank-sum formula
     (Mann-Whitney), ranking with a distributed sort; NaN without both classes."""
     ranked = global_rank(scored, [F.col("p").asc()], "r")
-    row = ranked.agg(
-        F.sum(F.when(F.col("label") == 1.0, F.col("r")).otherwise(0)).alias("rank_sum"),
-        F.sum(F.when(F.col("label") == 1.0, 1).otherwise(0)).alias("pos"),
-        F.sum(F.when(F.col("label") == 0.0, 1).otherwise(0)).alias("neg"),
-    ).first()
+    # Equal scores share the mean of their ranks.
+    ties = ranked.groupBy("p").agg(
+        F.avg("r").alias("r"), F.count(F.when(F.col("label") == 1.0, 1)).alias("pos"), F.count(F.when(F.col("label") == 0.0, 1)).alias("neg")
+    )
+    row = ties.agg(F.sum(F.col("r") * F.col("pos")).alias("rank_sum"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).first()
     pos, neg = row["pos"] or 0, row["neg"] or 0
     if pos == 0 or neg == 0:
         return float("nan")
     return (row["rank_sum"] - pos * (pos + 1) / 2.0) / (pos * neg)
 
 
-def fit_and_score(
-    pairs: DataFrame, emb: DataFrame, candidates: DataFrame, holdout_share: float = 0.2
-) -> DataFrame:
-    """Fit on the training share, report held-out AUC, score ``candidates``.
+def fit(known: DataFrame, later: DataFrame, emb: DataFrame) -> tuple[LogisticRegressionModel, float]:
+    """A model fitted on labelled pairs, and its AUC on ``later`` ones."""
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = regression.fit(_pair_features(known, emb))
+    judged = model.transform(_pair_features(later, emb)).select(vector_to_array("probability")[1].alias("p"), "label")
+    return model, area_under_roc(judged)
 
-    Returns person1, person2, probability, heldout_auc for every candidate
-    pair (person1 > person2) that has embeddings.
-    """
-    data = _pair_features(pairs, emb)
-    bucket = F.pmod(F.xxhash64("person1", "person2"), F.lit(1000)) / 1000.0
-    train = data.where(bucket >= holdout_share)
-    test = data.where(bucket < holdout_share)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(train)
-    auc = area_under_roc(
-        model.transform(test).select(vector_to_array("probability")[1].alias("p"), "label")
-    )
+
+def score(model: LogisticRegressionModel, auc: float, candidates: DataFrame, emb: DataFrame) -> DataFrame:
+    """person1, person2, probability, heldout_auc for every candidate pair
+    (person1 > person2) that has embeddings."""
     scored = model.transform(_pair_features(candidates.select("person1", "person2"), emb))
-    return scored.select(
-        "person1",
-        "person2",
-        vector_to_array("probability")[1].alias("probability"),
-        F.lit(float(auc)).alias("heldout_auc"),
-    )
+    return scored.select("person1", "person2", vector_to_array("probability")[1].alias("probability"), F.lit(float(auc)).alias("heldout_auc"))

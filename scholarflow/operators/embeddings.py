@@ -3,10 +3,11 @@
 FastRP (Chen, Sultan, Tian, Chen & Skiena, CIKM 2019): every node gets a
 sparse random sign vector; each round averages the neighbours' vectors and
 normalises; the rounds are summed with fixed weights.  The random draw is a
-hash of (seed, node, dimension), so the vectors do not depend on row order
-or partitioning.  A round is one join of the adjacency with the vectors and
-one ``groupBy`` holding ``dim`` averages -- the array is shuffled once per
-round, not exploded into ``dim`` rows.
+hash of (seed, node, dimension), and neighbours are summed in whole numbers, whose
+sum doesn't depend on their order: the vectors are the same to the last bit however
+the rows lie.  A round is one join of the adjacency with the vectors and one
+``groupBy`` holding ``dim`` sums -- the array is shuffled once per round, not
+exploded into ``dim`` rows.
 
 Similarity is the L1 distance.  The exact search never compares all pairs:
 |sum(x) - sum(y)| <= sum |x - y| (triangle inequality), so two vectors
@@ -28,6 +29,8 @@ from scholarflow.session import ensure_checkpoint_dir
 DIMENSION = 64
 SEED = 42
 ROUND_WEIGHTS = (0.0, 1.0, 1.0)
+#: Vectors are summed in units of 2^-31, which leaves room for a billion neighbours.
+_UNITS = float(1 << 31)
 
 
 def _initial(node: Column, dim: int, seed: int) -> Column:
@@ -61,11 +64,14 @@ def fastrp(
     current = nodes.select("node_id", _initial(F.col("node_id"), dim, seed).alias("v")).checkpoint(eager=True)
     total = current.select("node_id", F.transform("v", lambda x: x * F.lit(weights[0])).alias("acc"))
     for w in weights[1:]:
-        joined = adj.join(current.withColumnRenamed("node_id", "dst_id"), "dst_id")
-        averaged = joined.groupBy(F.col("src_id").alias("node_id")).agg(
-            *[F.avg(F.col("v")[k]).alias(f"d{k}") for k in range(dim)]
+        whole = F.transform("v", lambda x: F.rint(x * _UNITS).cast("long"))
+        joined = adj.join(current.select(F.col("node_id").alias("dst_id"), whole.alias("v")), "dst_id")
+        # Normalising makes the sum as good as the average.
+        summed = joined.groupBy(F.col("src_id").alias("node_id")).agg(
+            *[F.sum(F.get("v", F.lit(k))).alias(f"d{k}") for k in range(dim)]
         )
-        step = averaged.select("node_id", l2_normalise(F.array(*[F.col(f"d{k}") for k in range(dim)])).alias("v"))
+        around = F.array(*[F.col(f"d{k}") / _UNITS for k in range(dim)])
+        step = summed.select("node_id", l2_normalise(around).alias("v"))
         zeros = F.array_repeat(F.lit(0.0), dim)
         current = (
             nodes.select("node_id")

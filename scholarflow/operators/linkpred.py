@@ -114,6 +114,27 @@ def wedge_scores(
     )
 
 
+def pairs_sharing_several(nb: DataFrame, label: str, least: int = 2, hub_chunk: int = DEFAULT_HUB_CHUNK) -> DataFrame:
+    """node1 > node2 and cn for pairs of ``label`` nodes that share at least ``least``
+    neighbours, without pairing all nodes around the largest hubs.
+
+    Each node's neighbours are put in one order for all, rarest first.  Two nodes with
+    ``least`` in common share one even when each leaves out its last ``least - 1``:
+    those, the most common ones, never bring pairs about.  The pairs found through the
+    others are then counted on their whole neighbourhoods.
+    """
+    side = nb.where(label_of(F.col("node_id")) == label)
+    fans = side.groupBy("nbr_id").agg(F.count("*").alias("fan"))
+    ordered = F.sort_array(F.collect_list(F.struct("fan", "nbr_id")))
+    around = side.join(fans, "nbr_id").groupBy("node_id").agg(ordered.alias("n")).where(F.size("n") >= least)
+    around = around.select("node_id", F.col("n.nbr_id").alias("all")).checkpoint()
+    first = around.select("node_id", F.explode(F.slice("all", F.lit(1), F.size("all") - (least - 1))).alias("nbr_id"))
+    pairs = wedge_scores(first, label, hub_chunk=hub_chunk).select("node1", "node2")
+    one, two = (around.select(F.col("node_id").alias(n), F.col("all").alias(a)) for n, a in (("node1", "a1"), ("node2", "a2")))
+    shared = F.size(F.array_intersect("a1", "a2")).cast("long")
+    return pairs.join(one, "node1").join(two, "node2").select("node1", "node2", shared.alias("cn")).where(F.col("cn") >= least)
+
+
 def _with_degrees(pairs: DataFrame, deg: DataFrame) -> DataFrame:
     d1 = deg.select(F.col("node_id").alias("node1"), F.col("deg").alias("deg1"))
     d2 = deg.select(F.col("node_id").alias("node2"), F.col("deg").alias("deg2"))

@@ -17,9 +17,8 @@ from scholarflow.plans.community_jobs import lpa_assignment
 from scholarflow.plans.graph_jobs import focus_node, load_graph
 from scholarflow.sources.tables import read_table
 
-# Threshold used by the registered similarity queries: the test vectors are of
-# unit norm in 64 dimensions, where the 0.05 default finds no pair.
-DEMO_THRESHOLD = 7.5
+# L1 distance up to which two embeddings count as similar.
+THRESHOLD = 0.05
 
 
 def fastrp_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,26 +64,27 @@ d AS (
 """
 
 
-def similar_pairs(spark: SparkSession, data_dir: str, threshold: float = DEMO_THRESHOLD) -> DataFrame:
+def similar_pairs(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """All vector pairs within L1 distance ``threshold``, exactly."""
     return M.similar_pairs(_embeddings(spark, data_dir), threshold)
 
 
-SIMILAR_PAIRS_SQL = f"WITH {_VALID} SELECT nodeId1, nodeId2, features_diff_sum FROM d WHERE features_diff_sum <= {DEMO_THRESHOLD}"
+# The SQL statements of both take the threshold by ``format``.
+SIMILAR_PAIRS_SQL = f"WITH {_VALID} SELECT nodeId1, nodeId2, features_diff_sum FROM d WHERE features_diff_sum <= {{threshold}}"
 
 
-def similar_edges(spark: SparkSession, data_dir: str, threshold: float = DEMO_THRESHOLD) -> DataFrame:
+def similar_edges(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Similar pairs as SIMILAR edges weighted 1 - distance."""
     return M.similar_edges(M.similar_pairs(_embeddings(spark, data_dir), threshold))
 
 
 SIMILAR_EDGES_SQL = (
     f"WITH {_VALID} SELECT 'SIMILAR' AS rel_type, nodeId1 AS src, nodeId2 AS dst, "
-    f"1.0 - features_diff_sum AS weight FROM d WHERE features_diff_sum <= {DEMO_THRESHOLD}"
+    f"1.0 - features_diff_sum AS weight FROM d WHERE features_diff_sum <= {{threshold}}"
 )
 
 
-def approx_similar_pairs(spark: SparkSession, data_dir: str, threshold: float = DEMO_THRESHOLD) -> DataFrame:
+def approx_similar_pairs(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Most vector pairs within L1 distance ``threshold`` by hashing; every
     returned pair is exact."""
     return M.approx_similar_pairs(_embeddings(spark, data_dir), threshold)
@@ -137,22 +137,34 @@ def keyword_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.keyword_groups(edges)
 
 
-def embedding_link_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def _coauthors(graph: PropertyGraph) -> DataFrame:
+    """Pairs of people sharing a paper (person1 > person2), through the salted
+    shared-neighbour join over AUTHORED edges only."""
+    authored = PropertyGraph(nodes=graph.nodes, edges=graph.edges.where(F.col("rel_type") == "AUTHORED"))
+    return L.wedge_scores(L.neighbours(authored), PERSON).select(F.col("node1").alias("person1"), F.col("node2").alias("person2"))
+
+
+def _people_vectors(graph: PropertyGraph) -> DataFrame:
+    return M.fastrp(G.full_projection(graph), C.node_table(graph)).where(F.col("node_id").startswith("Person:")).checkpoint(eager=True)
+
+
+def embedding_link_classifier(spark: SparkSession, data_dir: str, held_share: float = 0.2) -> DataFrame:
     """Collaboration probabilities for pairs of people who share a neighbour
     but never co-authored, from a logistic regression on FastRP embeddings
-    trained on existing co-authorships; the held-out AUC is attached."""
+    trained on existing co-authorships; the held-out AUC is attached.
+
+    A share of the papers is held out with all their edges before anything is embedded.
+    The model learns from the rest, and the AUC says how well it tells the pairs who
+    only wrote held-out papers together from pairs who never did.
+    """
     g = load_graph(spark, data_dir)
-    emb = M.fastrp(G.full_projection(g), C.node_table(g)).where(F.col("node_id").startswith("Person:")).checkpoint(eager=True)
-    # Co-authors: people sharing a paper, through the salted shared-neighbour
-    # join over AUTHORED edges only.
-    authored = PropertyGraph(nodes=g.nodes, edges=g.edges.where(F.col("rel_type") == "AUTHORED"))
-    coauthors = L.wedge_scores(L.neighbours(authored), PERSON).select(
-        F.col("node1").alias("person1"), F.col("node2").alias("person2")
-    )
+    held = lambda column: F.col(column).startswith("Paper:") & (F.pmod(F.xxhash64(column), F.lit(1000)) < int(1000 * held_share))
+    known = PropertyGraph(nodes=g.nodes, edges=g.edges.where(~held("src_id") & ~held("dst_id")))
     people = g.nodes.where(F.col("label") == PERSON).select("node_id")
-    pairs = Z.training_pairs(coauthors, people)
-    shared = L.pair_scores(g, PERSON, "commonNeighbors").select(
-        F.col("node1").alias("person1"), F.col("node2").alias("person2")
+    everyone, before = _coauthors(g).checkpoint(), _coauthors(known)
+    later = everyone.join(before, ["person1", "person2"], "left_anti")
+    model, auc = Z.fit(
+        Z.training_pairs(before, people, everyone), Z.training_pairs(later, people, everyone), _people_vectors(known)
     )
-    candidates = shared.join(coauthors, ["person1", "person2"], "left_anti")
-    return Z.fit_and_score(pairs, emb, candidates)
+    shared = L.pair_scores(g, PERSON, "commonNeighbors").select(F.col("node1").alias("person1"), F.col("node2").alias("person2"))
+    return Z.score(model, auc, shared.join(everyone, ["person1", "person2"], "left_anti"), _people_vectors(g))

@@ -3,6 +3,8 @@ built on them (collaborations, related papers, related volumes)."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,10 +190,9 @@ PREDICT_COLLABORATIONS_SQL = _pair_sql(
 
 def related_papers(spark: SparkSession, data_dir: str, threshold: float = 1.0) -> DataFrame:
     """Pairs of papers sharing more than one neighbour (keyword, author, volume)."""
-    scores = L.pair_scores(load_graph(spark, data_dir), "Paper", "commonNeighbors")
-    return scores.where(F.col("score") > threshold).select(
-        F.col("node1").alias("paper1"), F.col("node2").alias("paper2"), "score"
-    )
+    least = max(1, math.floor(threshold) + 1)
+    pairs = L.pairs_sharing_several(L.neighbours(load_graph(spark, data_dir)), "Paper", least)
+    return pairs.select(F.col("node1").alias("paper1"), F.col("node2").alias("paper2"), F.col("cn").cast("double").alias("score"))
 
 
 RELATED_PAPERS_SQL = _pair_sql(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scholarflow.operators import extraction as E
 from scholarflow.operators import ingest as I
 from scholarflow.plans.graph_jobs import default_store_root, upsert_documents
-from scholarflow.session import fresh_scratch_path
+from scholarflow.session import ensure_checkpoint_dir, fresh_scratch_path
 from scholarflow.sources.graph_store import GraphStore
 from scholarflow.sources.parts import Parts
 from scholarflow.sources.saved_volumes import read_saved_volumes, save_volume_files
@@ -23,7 +23,9 @@ def load_saved_volumes(spark: SparkSession, folder: str, store_root: str | None
     loads only the first documents by volnr.  Loading a folder again replaces what
     it gave before.  Without ``store_root`` the graph holds this folder alone.
     """
+    ensure_checkpoint_dir(spark)
     docs, aside = read_saved_volumes(spark, folder)
+    docs = docs.checkpoint()  # the files are read and parsed once
     if limit > 0:
         docs = I.first_volumes(docs, limit)
     root = store_root or fresh_scratch_path(spark, "saved-volumes")
@@ -48,13 +50,14 @@ def refresh_graph(spark: SparkSession, data_dir: str, store_root: str | None = N
     A store keeps what earlier refreshes brought, and what one writes depends on the
     new volumes alone.  Running it twice over the same input changes nothing.
     """
+    ensure_checkpoint_dir(spark)
     index, saved = read_table(spark, data_dir, "index_pages"), read_table(spark, data_dir, "saved_files")
     wanted = E.new_volumes(index, saved).select("volnr").distinct()
     pages = read_table(spark, data_dir, "volume_pages").join(wanted, "volnr", "left_semi")
     docs, _ = E.volume_documents(pages, read_table(spark, data_dir, "paper_texts"))
     files = fresh_scratch_path(spark, "scraped-volumes")
     save_volume_files(docs, files)
-    scraped, _ = read_saved_volumes(spark, files)
+    scraped = read_saved_volumes(spark, files)[0].checkpoint()
 
     inputs = ("index_pages", "saved_files", "volume_pages", "paper_texts")
     root = store_root or default_store_root(spark, data_dir, "volume_docs", *inputs, parameters="refresh")

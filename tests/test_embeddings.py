@@ -6,23 +6,28 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from scholarflow.model import VOLUME_DOC_SCHEMA
 from scholarflow.operators import embeddings as M
+from scholarflow.plans import community_jobs
 from scholarflow.plans import embedding_jobs as J
 
 from .compare import assert_same
 
+# Vectors of the tables lie much further apart than the default distance.
+FAR = 7.5
 SQL_CASES = [
-    (J.embedding_subset, J.EMBEDDING_SUBSET_SQL),
-    (J.similar_pairs, J.SIMILAR_PAIRS_SQL),
-    (J.similar_edges, J.SIMILAR_EDGES_SQL),
+    (J.embedding_subset, {}, J.EMBEDDING_SUBSET_SQL),
+    (J.similar_pairs, {}, J.SIMILAR_PAIRS_SQL.format(threshold=0.05)),
+    (J.similar_pairs, {"threshold": FAR}, J.SIMILAR_PAIRS_SQL.format(threshold=FAR)),
+    (J.similar_edges, {"threshold": FAR}, J.SIMILAR_EDGES_SQL.format(threshold=FAR)),
 ]
 
 
-@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("job,settings,sql", SQL_CASES, ids=[f"{c[0].__name__}{len(c[1])}" for c in SQL_CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_job_matches_sql(spark, request, which, job, sql):
+def test_job_matches_sql(spark, request, which, job, settings, sql):
     data_dir = request.getfixturevalue(which)
-    assert_same(job(spark, data_dir), data_dir, sql)
+    assert_same(job(spark, data_dir, **settings), data_dir, sql)
 
 
 def _brute(rows, t):
@@ -53,8 +58,8 @@ def test_bucketed_equals_brute_force(spark):
 
 
 def test_approx_is_exact_subset_with_recall(spark, sf001):
-    exact = {(r.nodeId1, r.nodeId2) for r in J.similar_pairs(spark, sf001).collect()}
-    approx = [(r.nodeId1, r.nodeId2) for r in J.approx_similar_pairs(spark, sf001).collect()]
+    exact = {(r.nodeId1, r.nodeId2) for r in J.similar_pairs(spark, sf001, FAR).collect()}
+    approx = [(r.nodeId1, r.nodeId2) for r in J.approx_similar_pairs(spark, sf001, FAR).collect()]
     assert len(approx) == len(set(approx)) and set(approx) <= exact
     assert len(set(approx)) >= 0.9 * len(exact)
 
@@ -66,13 +71,13 @@ def test_fastrp_laws(spark, sf0001):
         assert len(r.embedding) == 64
         norm = sum(x * x for x in r.embedding)
         assert abs(norm - 1) < 1e-9 or norm == 0
-    # The same input and seed give the same vectors whatever the partitioning.
+    # The same input and seed give the same vectors to the last bit, whatever the partitioning.
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
         again = {r.node_id: r.embedding for r in J.fastrp_embedding(spark, sf0001).collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert all(again[r.node_id] == pytest.approx(r.embedding, abs=1e-12) for r in rows)
+    assert all(again[r.node_id] == r.embedding for r in rows)
 
 
 def test_fastrp_isolated_node_is_zero(spark):
@@ -84,10 +89,14 @@ def test_fastrp_isolated_node_is_zero(spark):
 
 
 def test_community_views(spark, sf0001):
-    pairs = J.community_similarity(spark, sf0001, threshold=0.5).collect()
-    assert all(r.nodeId1 < r.nodeId2 and r.features_diff_sum <= 0.5 for r in pairs)
-    view = J.network_view(spark, sf0001).collect()
-    assert {r.rel_type for r in view} >= {"AUTHORED"}
+    pairs = J.community_similarity(spark, sf0001, threshold=5.0).collect()
+    assert all(r.nodeId1 < r.nodeId2 and r.features_diff_sum <= 5.0 for r in pairs)
+    # The view joins what its three parts give on their own.
+    view = J.network_view(spark, sf0001, similarity_threshold=5.0).collect()
+    assert sorted((r.src_id, r.dst_id) for r in view if r.rel_type == "SIMILAR") == sorted((r.nodeId1, r.nodeId2) for r in pairs)
+    shown = community_jobs.augmented_edges(spark, sf0001).collect()
+    assert sorted(map(str, shown)) == sorted(str(r) for r in view if r.rel_type != "SIMILAR")
+    assert {r.rel_type for r in view} >= {"AUTHORED", "SIMILAR"}
 
 
 def test_keyword_groups(spark, sf001):
@@ -111,7 +120,20 @@ def test_keyword_surface_key(spark):
     assert got[:4] == ["knowledgegraph"] * 4 and got[4:] == ["analysis", "corpus"]
 
 
-def test_embedding_link_classifier(spark, sf001):
-    rows = J.embedding_link_classifier(spark, sf001).collect()
+def test_embedding_link_classifier(spark, sf0001):
+    rows = J.embedding_link_classifier(spark, sf0001).collect()
     assert rows and all(0.0 <= r.probability <= 1.0 and r.person1 > r.person2 for r in rows)
-    assert rows[0].heldout_auc > 0.6
+
+
+def test_classifier_predicts_unseen_papers(spark, tmp_path):
+    """People write within their group only, so papers held out can be foreseen (made up for the test)."""
+    rng = random.Random(2)
+    papers = []
+    for i in range(400):
+        group = i % 5
+        authors = [(f"p{group}-{n}",) for n in rng.sample(range(16), 2)]
+        papers.append((authors, [(f"topic {group} {rng.randrange(4)}",)], f"u{i}", None, None, None))
+    editors = [(f"p{g}-0",) for g in range(5)]
+    docs = spark.createDataFrame([(f"Vol-{v}", *[None] * 6, editors, papers[v::5], None) for v in range(5)], VOLUME_DOC_SCHEMA)
+    docs.write.parquet(f"{tmp_path}/volume_docs.parquet")
+    assert J.embedding_link_classifier(spark, str(tmp_path)).first().heldout_auc > 0.8
