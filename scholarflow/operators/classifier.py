@@ -11,20 +11,35 @@ ROC curve, by the rank-sum formula) on pairs of papers it never saw.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.operators.reports import global_rank
 
 
+@dataclass(frozen=True)
+class LinkModel:
+    """Weights of a fitted regression.
+
+    Plans carry these alone: a fitted Spark model holds on to its session, which
+    can't be sent to executors once anything in it was observed."""
+
+    weights: list[float]
+    intercept: float
+
+    def probability(self, features: Column) -> Column:
+        weighted = F.zip_with(features, F.lit(self.weights), lambda x, w: x * w)
+        return 1.0 / (1.0 + F.exp(-F.aggregate(weighted, F.lit(self.intercept), lambda total, x: total + x)))
+
+
 def _pair_features(pairs: DataFrame, emb: DataFrame) -> DataFrame:
     e1 = emb.select(F.col("node_id").alias("person1"), F.col("embedding").alias("e1"))
     e2 = emb.select(F.col("node_id").alias("person2"), F.col("embedding").alias("e2"))
-    return pairs.join(e1, "person1").join(e2, "person2").withColumn(
-        "features", array_to_vector(F.zip_with("e1", "e2", lambda x, y: x * y))
-    )
+    return pairs.join(e1, "person1").join(e2, "person2").withColumn("features", F.zip_with("e1", "e2", lambda x, y: x * y))
 
 
 def training_pairs(coauthors: DataFrame, people: DataFrame, everyone: DataFrame) -> DataFrame:
@@ -63,16 +78,16 @@ def area_under_roc(scored: DataFrame) -> float:
     return (row["rank_sum"] - pos * (pos + 1) / 2.0) / (pos * neg)
 
 
-def fit(known: DataFrame, later: DataFrame, emb: DataFrame) -> tuple[LogisticRegressionModel, float]:
+def fit(known: DataFrame, later: DataFrame, emb: DataFrame) -> tuple[LinkModel, float]:
     """A model fitted on labelled pairs, and its AUC on ``later`` ones."""
     regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = regression.fit(_pair_features(known, emb))
-    judged = model.transform(_pair_features(later, emb)).select(vector_to_array("probability")[1].alias("p"), "label")
-    return model, area_under_roc(judged)
+    fitted = regression.fit(_pair_features(known, emb).withColumn("features", array_to_vector("features")))
+    model = LinkModel([float(w) for w in fitted.coefficients], float(fitted.intercept))
+    return model, area_under_roc(_pair_features(later, emb).select(model.probability(F.col("features")).alias("p"), "label"))
 
 
-def score(model: LogisticRegressionModel, auc: float, candidates: DataFrame, emb: DataFrame) -> DataFrame:
+def score(model: LinkModel, auc: float, candidates: DataFrame, emb: DataFrame) -> DataFrame:
     """person1, person2, probability, heldout_auc for every candidate pair
     (person1 > person2) that has embeddings."""
-    scored = model.transform(_pair_features(candidates.select("person1", "person2"), emb))
-    return scored.select("person1", "person2", vector_to_array("probability")[1].alias("probability"), F.lit(float(auc)).alias("heldout_auc"))
+    pairs = _pair_features(candidates.select("person1", "person2"), emb)
+    return pairs.select("person1", "person2", model.probability(F.col("features")).alias("probability"), F.lit(float(auc)).alias("heldout_auc"))
