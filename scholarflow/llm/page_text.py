@@ -30,6 +30,8 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd la
 _PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6 li pre blockquote dt dd td th figcaption".split())
 #: Elements that never hold the article's own text.
 _APART = frozenset("head nav footer aside form button select menu dialog svg canvas object audio video".split()) | _RAW
+#: Elements that may wrap a whole page.
+_WRAPPERS = frozenset("html body div section main article form table tbody tr td center".split())
 #: Words in an element's class, id or role that say the same.
 _APART_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice alert popup modal newsletter subscribe"
@@ -48,6 +50,40 @@ class Node:
         self.parts: list[str | Node] = []
 
 
+def _free_wrappers(root: Node) -> None:
+    """Take back what a name or form says of elements that wrap the article itself.
+
+    Themes name a whole page after its sidebar, and some servers put it in one form.
+    Such an element holds over half of the page's text and its heading or main part.
+    """
+    sizes: dict[int, tuple[int, bool]] = {}
+
+    def measure(node: Node) -> tuple[int, bool]:
+        if node.tag in _RAW:
+            return 0, False
+        size, leads = 0, node.tag in ("main", "article", "h1") and not node.apart
+        for part in node.parts:
+            if isinstance(part, str):
+                size += len(part.strip())
+            else:
+                inner = measure(part)
+                size, leads = size + inner[0], leads or inner[1]
+        sizes[id(node)] = size, leads
+        return size, leads
+
+    def free(node: Node) -> None:
+        for part in node.parts:
+            if isinstance(part, Node) and part.tag not in _RAW:
+                size, leads = sizes[id(part)]
+                if part.apart and leads and 2 * size > total and part.tag in _WRAPPERS:
+                    part.apart = False
+                if not part.apart:
+                    free(part)
+
+    total = measure(root)[0]
+    free(root)
+
+
 def parse(page: str) -> Node:
     """The tree of a page; unclosed and misplaced tags do no harm."""
     root = Node("", "", False)
@@ -56,6 +92,7 @@ def parse(page: str) -> Node:
         found = _TAG.search(page, at)
         if found is None:
             stack[-1].parts.append(page[at:])
+            _free_wrappers(root)
             return root
         if found.start() > at:
             stack[-1].parts.append(page[at : found.start()])

@@ -207,6 +207,19 @@ def test_page_text_without_a_common_element_name(spark):
     assert found[9] == found[10] == ""
 
 
+@pytest.mark.parametrize("open_, close", [
+    ('<body class="single right-sidebar">', "</body>"), ('<body><div class="content-sidebar-wrap">', "</div></body>"), ("<body><form>", "</form></body>"),
+])
+def test_page_text_in_a_wrapper_named_after_a_box(spark, open_, close):
+    rows = []
+    for i in range(8):
+        article = f"<h1>Title {i}</h1><p>{'first ' * 9}{i}</p><p>{'second ' * 9}{i}</p>"
+        sides = '<div class="sidebar">Popular posts</div><div class="comments"><article class="comment">nice</article></div>'
+        rows.append((i, f"http://h/{i}", f"<html>{open_}<div class=post>{article}</div>{sides}{close}</html>"))
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i}\n{'first ' * 9}{i}\n{'second ' * 9}{i}" for i in range(8)}
+
+
 def test_page_text_of_nested_articles_in_two_layouts(spark):
     one = (
         "<html><body><div class=tagline>All the news</div><div class=story><h1>Title {0}</h1><p>Lead {0}</p>"
