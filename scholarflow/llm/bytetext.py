@@ -25,7 +25,7 @@ LOWER[65:91] += 32
 
 #: Texts are hashed in slices of whole documents of about so many bytes, which
 #: bounds the temporary arrays whatever the size of an Arrow batch.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _powers: dict[str, np.ndarray] = {}
 
