@@ -1,29 +1,38 @@
 """Main text of web pages, by wrapper induction.
 
-Pages of one host come from a few layouts.  Some pages of each are aligned node by
-node; what stays the same is the layout's, and the part of the tree that holds all
-text that changes from page to page is where articles are put.
+Pages of one host come from a few layouts.  All pages of each are aligned node by
+node, as outlines that hold digests instead of texts.  What stays the same is the
+layout's own; the part of the tree that holds all text that changes from page to
+page is where articles are put.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
+import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import combinations, takewhile
+from itertools import groupby, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarflow.llm.components import stored
 from scholarflow.sources.tables import read_table
 
-#: Pages of one layout that are aligned at most.
-ALIGNED = 6
+#: From so many pages on, a text that is the same on all of them is the layout's even
+#: amid an article, and a text that only one page has is that page's own.
+CERTAIN = 5
+#: Parts in which the pages of a layout are aligned before the parts are.
+SPREAD = 256
+#: Elements nested deeper than this are read as part of the one around them.
+DEEPEST = 120
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset("script style title textarea noscript template iframe xmp".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
@@ -41,7 +50,8 @@ _APART_NAMES = frozenset(
 
 
 class Node:
-    """An element: tag, label (tag and classes), and its texts and elements in order."""
+    """An element: tag, label (tag and classes, without those that hold a number, as
+    these may name the page), and its texts and elements in order."""
 
     __slots__ = ("tag", "label", "parts", "apart")
 
@@ -88,6 +98,7 @@ def parse(page: str) -> Node:
     """The tree of a page; unclosed and misplaced tags do no harm."""
     root = Node("", "", False)
     stack, at = [root], 0
+    flat: Counter[str] = Counter()
     while True:
         found = _TAG.search(page, at)
         if found is None:
@@ -101,6 +112,9 @@ def parse(page: str) -> Node:
             continue
         tag = found[2].lower()
         if found[1]:
+            if flat[tag]:
+                flat[tag] -= 1
+                continue
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             # The end of an inline element doesn't close the blocks around it.
             if depth and (tag not in _INLINE or all(n.tag in _INLINE for n in stack[depth:])):
@@ -111,16 +125,21 @@ def parse(page: str) -> Node:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag not in _INLINE), 0)
             if depth and (stack[depth].tag == "p" or stack[depth].tag == tag == "li"):
                 del stack[depth:]
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])).lower() if found[3] else ""
+        named = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(found[3])] if found[3] else []
+        names = " ".join(value for _, value in named)
+        classes = " ".join(w for kind, value in named if kind == "class" for w in value.replace(">", " ").split() if not re.search(r"\d", w))
         apart = tag in _APART or (bool(names) and not _APART_NAMES.isdisjoint(re.split(r"[\s_-]+", names)))
         apart |= tag == "header" and all(n.tag not in ("article", "main") for n in stack)
-        node = Node(tag, f"{tag}.{names}" if names else tag, apart)
+        node = Node(tag, f"{tag}.{classes}" if classes else tag, apart)
         stack[-1].parts.append(node)
         if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in _VOID and not found[3].endswith("/"):
-            stack.append(node)
+            if len(stack) < DEEPEST:
+                stack.append(node)
+            else:
+                flat[tag] += 1
 
 
 def blocks(node: Node, path: str = "") -> Iterator[tuple[str, str]]:
@@ -153,128 +172,178 @@ def blocks(node: Node, path: str = "") -> Iterator[tuple[str, str]]:
     yield from flush()
 
 
-def _slots(node: Node) -> list[tuple[str, Node | str]]:
-    """An element's children for alignment: blocks that follow each other under
-    one label are one slot, as lists and articles differ in length."""
-    found: list[tuple[str, Node | str]] = []
-    for part in node.parts:
-        if isinstance(part, str) or part.apart or part.tag in _VOID:
-            continue
-        label = "text" if part.tag in _PARAGRAPH or part.tag in _INLINE else part.label
-        if label == "text":
-            text = " ".join(t for _, t in blocks(part))
-            if found and found[-1][0] == label:
-                found[-1] = (label, f"{found[-1][1]} {text}")
-            else:
-                found.append((label, text))
-        else:
-            found.append((label, part))
-    return found
+def runs(page: Node) -> Iterator[tuple[str, int, list[str]]]:
+    """Blocks that follow each other under one path: the path, a digest and the texts.
+
+    Taken together they are one slot, as lists and articles differ in length.
+    """
+    for path, found in groupby(blocks(page), lambda block: block[0]):
+        texts = [text for _, text in found]
+        digest = hashlib.blake2b("\n".join([path, *texts]).encode("utf-8", "replace"), digest_size=7).digest()
+        yield path, int.from_bytes(digest, "big"), texts
+
 
+def outline(page: Node) -> list:
+    """A page's tree with digests for texts.
 
-def match_trees(a: Node, b: Node, path: str = "") -> tuple[int, list[tuple[str, str, str]]]:
+    An element is its label and a list of parts; a text is a digest, None once it
+    differs between pages, and the number of pages that have it.
+    """
+    root: list = ["", []]
+    for path, digest, _ in runs(page):
+        at = root
+        for label in path.split(">")[1:]:
+            if not at[1] or at[1][-1][0] != label:
+                at[1].append([label, []])
+            at = at[1][-1]
+        at[1].append([digest, 1])
+    return root
+
+
+def match_trees(a: list, b: list) -> tuple[int, list]:
     """Simple tree matching: the largest alignment that keeps order and labels.
 
-    Returns its size and the aligned texts with the path of the element around them.
+    Returns its size and both outlines as one, where what only one has stays.
     """
-    left, right = _slots(a), _slots(b)
-    best: list[list[tuple[int, tuple]]] = [[(0, ())] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, (label, x) in enumerate(left):
-        for j, (other, y) in enumerate(right):
-            choice = max(best[i][j + 1], best[i + 1][j], key=lambda c: c[0])
-            if label == other:
-                size, pairs = (1, [(path, x, y)]) if label == "text" else match_trees(x, y, f"{path}>{label}")
-                if best[i][j][0] + size > choice[0]:
-                    choice = (best[i][j][0] + size, (best[i][j][1], pairs))
-            best[i + 1][j + 1] = choice
-    size, chain = best[-1][-1]
-    found: list[tuple[str, str, str]] = []
-    while chain:
-        chain, pairs = chain
-        found.extend(pairs)
-    return size + 1, found
+    if not isinstance(a[0], str):
+        return 1, [a[0] if a[0] == b[0] else None, a[1] + b[1]]
+    left, right = a[1], b[1]
+    sizes = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+    pairs: dict[tuple[int, int], tuple[int, list]] = {}
+    label = lambda part: part[0] if isinstance(part[0], str) else None
+    for i, x in enumerate(left):
+        for j, y in enumerate(right):
+            sizes[i + 1][j + 1] = max(sizes[i][j + 1], sizes[i + 1][j])
+            if label(x) == label(y):
+                pairs[i, j] = match_trees(x, y)
+                sizes[i + 1][j + 1] = max(sizes[i + 1][j + 1], sizes[i][j] + pairs[i, j][0])
+    i, j, parts = len(left), len(right), []
+    while i or j:
+        pair = pairs.get((i - 1, j - 1))
+        if pair and sizes[i][j] == sizes[i - 1][j - 1] + pair[0]:
+            i, j = i - 1, j - 1
+            parts.append(pair[1])
+        elif i and (not j or sizes[i - 1][j] >= sizes[i][j - 1]):
+            i -= 1
+            parts.append(left[i])
+        else:
+            j -= 1
+            parts.append(right[j])
+    return sizes[-1][-1] + 1, [a[0], parts[::-1]]
 
 
 def layout(page: Node) -> str:
-    """What tells the layouts of a host apart: the names of the blocks that make up
-    the body, without digits, as those may number the page."""
+    """What tells the layouts of a host apart: the names of the blocks that make up the body."""
     for tag in ("html", "body"):
         page = next((p for p in page.parts if isinstance(p, Node) and p.tag == tag), page)
     own = (p for p in page.parts if isinstance(p, Node) and not p.apart and p.tag not in _INLINE | _VOID | _PARAGRAPH)
-    return " ".join(sorted({re.sub(r"\d+", "", p.label) for p in own}))
+    return " ".join(sorted({p.label for p in own}))
 
 
-def induce(pages: list[str]) -> str | None:
-    """The path under which pages of one layout hold their articles.
+def induce(tree: list) -> tuple[str, list[int]] | None:
+    """Where the pages that an outline was made of hold their articles, and digests of
+    the layout's own texts.
 
-    Each page is aligned with each other one.  The innermost element around all
-    texts that differ is chosen, so that a title or lead beside the element with
-    most of the text is kept.  None if nothing differs.
+    The innermost element around all texts that differ is chosen, so that a title or
+    lead beside the element with most of the text is kept.  None if nothing differs.
     """
-    trees = [parse(p) for p in pages]
+    texts: list[tuple[list[str], int | None, int]] = []
+
+    def walk(node: list, path: list[str]) -> None:
+        for part in node[1]:
+            if isinstance(part[0], str):
+                walk(part, [*path, part[0]])
+            else:
+                texts.append((path, *part))
+
+    walk(tree, [""])
+    certain = max((seen for *_, seen in texts), default=0) >= CERTAIN
     common: list[str] | None = None
-    for one, other in combinations(trees, 2):
-        for path, x, y in match_trees(one, other)[1]:
-            if x != y:
-                steps = path.split(">")
-                common = steps if common is None else [a for a, _ in takewhile(lambda s: s[0] == s[1], zip(common, steps))]
-    return None if common is None else ">".join(common)
+    for steps, digest, seen in texts:
+        if digest is None or (certain and seen == 1):
+            common = steps if common is None else [a for a, _ in takewhile(lambda s: s[0] == s[1], zip(common, steps))]
+    if common is None:
+        return None
+    return ">".join(common), [digest for _, digest, seen in texts if digest is not None and seen >= CERTAIN]
 
 
-def main_text(page: Node, contents: dict[str, str]) -> str:
+def main_text(page: Node, contents: dict[str, tuple[str, list[int]]]) -> str:
     """The article of a page, a line a block.
 
-    ``contents`` has the path of the articles for each layout of the host.  A page
-    of another layout may still have text under one of them.  Otherwise the page's
-    own article or main element is taken, or else the element that holds most text
-    directly.
+    ``contents`` has the path of the articles and the fixed texts for each layout of
+    the host.  A page of another layout may still have text under one of the paths.
+    Otherwise the page's own article or main element is taken, or else the element
+    that holds most text directly.
     """
-    found = list(blocks(page))
+    found = list(runs(page))
     if not found:
         return ""
     inside = lambda path, top: path == top or path.startswith(top + ">")
     own = contents.get(layout(page))
-    known = [own] if own is not None else sorted(contents.values(), key=lambda p: (-p.count(">"), p))
-    content = next((top for top in known if any(inside(path, top) for path, _ in found)), None)
+    known = [own] if own is not None else sorted(contents.values(), key=lambda c: (-c[0].count(">"), c[0]))
+    content, fixed = next((c for c in known if any(inside(path, c[0]) for path, *_ in found)), (None, []))
     if content is None:
         sizes: dict[str, int] = defaultdict(int)
-        for path, text in found:
-            sizes[path] += len(text)
+        for path, _, texts in found:
+            sizes[path] += sum(map(len, texts))
         marked = {p[: m.end()]: 0 for p in sizes if (m := re.match(r".*?>(?:article|main)(?=[.>]|$)[^>]*", p))}
         for top in marked:
             marked[top] = sum(n for path, n in sizes.items() if inside(path, top))
         content = max(marked or sizes, key=(marked or sizes).get)
-    return "\n".join(text for path, text in found if inside(path, content))
+    return "\n".join(text for path, digest, texts in found if inside(path, content) and digest not in fixed for text in texts)
 
 
 def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)", 1))
 
 
-def host_layouts(pages: DataFrame, aligned: int = ALIGNED) -> DataFrame:
-    """Where each host puts its articles, by layout, from at most ``aligned`` pages of each."""
-    keyed = pages.select(host(F.col("url")).alias("host"), F.xxhash64("html").alias("digest"), "html")
+_OUTLINES = "host string, layout string, part long, nth long, outline string"
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = [layout(parse(page or "")) for page in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("digest"), pa.array(names, pa.string())], ["host", "digest", "layout"])
 
-    few = (
-        keyed.mapInArrow(name, "host string, digest long, layout string")
-        .distinct()
-        .selectExpr("*", "row_number() over (partition by host, layout order by digest) as nth")
-        .where(F.col("nth") <= aligned)
-        .drop("nth")
-    )
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's layout and outline, dealt into parts by digest."""
+    for batch in batches:
+        trees = [parse(page or "") for page in batch.column("html").to_pylist()]
+        outlines = [json.dumps(outline(tree), separators=(",", ":")) for tree in trees]
+        digests = [int.from_bytes(hashlib.blake2b(o.encode(), digest_size=7).digest(), "big") for o in outlines]
+        columns = [pa.array([layout(t) for t in trees], pa.string()), pa.array([d % SPREAD for d in digests], pa.int64())]
+        columns += [pa.array(digests, pa.int64()), pa.array(outlines, pa.string())]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), *columns], ["host", "layout", "part", "nth", "outline"])
 
-    def run(key: tuple, table: pa.Table) -> pa.Table:
-        texts = sorted(set(t or "" for t in table.column("html").to_pylist()))
-        return pa.table({"host": [key[0].as_py()], "layout": [key[1].as_py()], "content": pa.array([induce(texts)], pa.string())})
 
-    sample = keyed.join(few, ["host", "digest"]).dropDuplicates(["host", "digest"])
-    found = sample.groupBy("host", "layout").applyInArrow(run, "host string, layout string, content string").where("content is not null")
-    return found.groupBy("host").agg(F.collect_list(F.struct("layout", "content")).alias("contents"))
+def _aligned(outlines: DataFrame) -> DataFrame:
+    """One outline for all of each part of a layout, and the parts as one part.
+
+    Rows arrive in order and only the outline so far is held, so that a host with very
+    many pages does no harm.  Equal pages count once.
+    """
+    keys = ["host", "layout", "part"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for key, pages in groupby(rows, lambda row: tuple(row[k] for k in keys)):
+            tree = None
+            for _, equal in groupby(pages, lambda row: row["nth"]):
+                one = json.loads(next(equal)["outline"])
+                tree = one if tree is None else match_trees(tree, one)[1]
+            found = {"host": key[0], "layout": key[1], "part": 0, "nth": key[2], "outline": json.dumps(tree, separators=(",", ":"))}
+            yield pa.RecordBatch.from_pylist([found])
+
+    return outlines.repartition(*keys).sortWithinPartitions(*keys, "nth").mapInArrow(run, _OUTLINES)
+
+
+def host_layouts(pages: DataFrame) -> DataFrame:
+    """Where each host puts its articles, and its fixed texts, by layout."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [induce(json.loads(tree)) for tree in batch.column("outline").to_pylist()]
+            columns = [pa.array([f and f[k] for f in found], t) for k, t in enumerate((pa.string(), pa.list_(pa.int64())))]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("layout"), *columns], ["host", "layout", "content", "fixed"])
+
+    outlines = pages.select(host(F.col("url")).alias("host"), "html").mapInArrow(_outlines, _OUTLINES)
+    found = _aligned(_aligned(outlines)).mapInArrow(run, "host string, layout string, content string, fixed array<long>")
+    return found.where("content is not null").groupBy("host").agg(F.collect_list(F.struct("layout", "content", "fixed")).alias("contents"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -283,6 +352,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Expects ``url`` and ``html``; keeps the other columns but html, and replaces
     text and n_chars.  A null or empty page has an empty text.  Repeated pages
     count once when a host's layout is learned.  A null address is a host of its own.
+
+    The layouts are stored first.  Spark then knows their size, and sends them to the
+    pages if they are small, or else joins them.
     """
     kept = [f for f in pages.schema.fields if f.name not in ("html", "text", "n_chars")]
     names = [*(f.name for f in kept), "text", "n_chars"]
@@ -290,14 +362,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column("__html").to_pylist(), batch.column("__contents").to_pylist()]
-            texts = [main_text(parse(page or ""), {c["layout"]: c["content"] for c in contents or ()}) for page, contents in zip(*columns)]
+            columns = [batch.column("html").to_pylist(), batch.column("contents").to_pylist()]
+            texts = [main_text(parse(page or ""), {c["layout"]: (c["content"], c["fixed"]) for c in contents or ()}) for page, contents in zip(*columns)]
             added = [pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *added], names)
+            yield pa.RecordBatch.from_arrays([*batch.column("row").flatten(), *added], names)
 
-    layouts = host_layouts(pages).select(F.col("host").alias("__host"), F.col("contents").alias("__contents"))
-    joined = pages.withColumn("__host", host(F.col("url"))).join(layouts, "__host", "left")
-    return joined.select(*(f"`{f.name}`" for f in kept), F.col("html").alias("__html"), "__contents").mapInArrow(run, schema)
+    row = F.struct(*(F.col(f"`{f.name}`") for f in kept)).alias("row")
+    joined = pages.select(row, "html", host(F.col("url")).alias("host")).join(stored(host_layouts(pages)), "host", "left")
+    return joined.select("row", "html", "contents").mapInArrow(run, schema)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
