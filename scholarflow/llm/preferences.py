@@ -10,39 +10,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Turn numbers that one row covers.
+PIECE = 256
+
 
 def render(role: Column, text: Column) -> Column:
     """A turn as text, between markers that name its role."""
     return F.concat(F.lit("<|"), F.coalesce(role, F.lit("unknown")), F.lit("|>\n"), F.coalesce(text, F.lit("")), F.lit("\n<|end|>\n"))
 
 
-def preference_turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Format pairs of conversations, a row for each rendered turn.
+def format_pairs(chosen: DataFrame, rejected: DataFrame, piece: int = PIECE) -> DataFrame:
+    """Format pairs of conversations as a prompt and two masked completions.
 
     Both sides have ``pair_id``, ``turn``, ``role`` and ``text``; other columns are
     ignored.  The prompt is the longest common beginning: all turns before the
-    first at which the sides differ in role, text or number of rows.  Returns
-    pair_id, part (prompt, chosen or rejected), turn, copies (how many equal
-    rows the turn had), role, rendered, and trained, true for the assistant's
-    turns in a completion; the loss of all others is masked.  A training text is
-    the prompt's rows by turn, then those of one side.
-
-    A pair may hold very many turns, so no conversation is gathered into a row:
-    equal turns are matched by counting them on both sides.  A pair found on
-    one side only has no prompt.  Null roles and texts are compared as values.  Rows
-    without a pair or turn have no place in a conversation and are left out.
+    first at which the sides differ in role or text.  Returns pair_id, piece,
+    prompt (string), and chosen and rejected, the completions as lists of text
+    and trained.  That is true for the assistant's turns; the loss of all others is masked.
+
+    A pair is one row, piece 0.  A conversation with turn numbers from ``piece`` on goes on in
+    further rows, so that a very long one is never gathered whole: its prompt and
+    completions are those of its rows by piece, end to end.  Rows without a turn
+    come after all others, in a last row whose piece is null.  Equal rows count once.
+    Turns of one number are ordered by role and text, nulls first.  A pair found on one
+    side only has no prompt.  Rows without a pair_id belong to no pair and are left out.
     """
-    columns = ["pair_id", "turn", "role", "text"]
-    sides = chosen.select(*columns, F.lit(1).alias("a"), F.lit(0).alias("b")).unionByName(
-        rejected.select(*columns, F.lit(0).alias("a"), F.lit(1).alias("b"))
-    )
-    turns = sides.where("pair_id is not null and turn is not null").groupBy(*columns).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
-    split = turns.groupBy("pair_id").agg(F.min(F.when(F.col("a") != F.col("b"), F.col("turn"))).alias("split"))
-    parts = F.when(F.col("split").isNull() | (F.col("turn") < F.col("split")), F.array(F.struct(F.lit("prompt").alias("part"), F.col("a").alias("copies")))).otherwise(
-        F.array(F.struct(F.lit("chosen").alias("part"), F.col("a").alias("copies")), F.struct(F.lit("rejected").alias("part"), F.col("b").alias("copies")))
-    )
-    placed = turns.join(split, "pair_id").withColumn("place", F.explode(parts)).where("place.copies > 0")
-    trained = (F.col("place.part") != "prompt") & F.coalesce(F.col("role") == "assistant", F.lit(False))
-    return placed.select(
-        "pair_id", "place.part", "turn", "place.copies", "role", render(F.col("role"), F.col("text")).alias("rendered"), trained.alias("trained")
+    # Turns without a number sort last.
+    said = F.struct(F.col("turn").isNull().alias("unplaced"), F.col("turn").cast("long").alias("turn"), "role", "text")
+    sides = [side.where("pair_id is not null").select("pair_id", F.floor(F.col("turn") / piece).alias("piece"), said.alias("said")) for side in (chosen, rejected)]
+    both = sides[0].withColumn("liked", F.lit(True)).unionByName(sides[1].withColumn("liked", F.lit(False)))
+    pieces = both.groupBy("pair_id", "piece").agg(
+        F.array_sort(F.collect_set(F.when(F.col("liked"), F.col("said")))).alias("chosen"),
+        F.array_sort(F.collect_set(F.when(~F.col("liked"), F.col("said")))).alias("rejected"),
     )
+    place = lambda t: F.struct(t["unplaced"].alias("unplaced"), t["turn"].alias("turn"))
+    differ = F.array_union(F.array_except("chosen", "rejected"), F.array_except("rejected", "chosen"))
+    split = pieces.select(F.col("pair_id").alias("pair"), F.array_min(F.transform(differ, place)).alias("split")).groupBy("pair").agg(F.min("split").alias("split"))
+
+    common = lambda t: F.col("split").isNull() | (place(t) < F.col("split"))
+    masked = lambda t: F.struct(render(t["role"], t["text"]).alias("text"), F.coalesce(t["role"] == "assistant", F.lit(False)).alias("trained"))
+    completion = lambda side: F.transform(F.filter(side, lambda t: ~common(t)), masked).alias(side)
+    prompt = F.array_join(F.transform(F.filter("chosen", common), lambda t: render(t["role"], t["text"])), "")
+    return pieces.join(split, F.col("pair_id") == F.col("pair")).select("pair_id", "piece", prompt.alias("prompt"), completion("chosen"), completion("rejected"))

@@ -233,14 +233,64 @@ def test_page_text_of_nested_articles_in_two_layouts(spark):
         assert found[i] == (f"Head {i}\n{long}" if i % 4 == 3 else f"Title {i}\nLead {i}\n{long}\nItem {i}")
 
 
-def test_preferences(spark):
-    chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (1, 2, "user", "so"), (2, 0, "user", None)]
-    rejected = [(1, 0, "user", "hi"), (1, 1, "assistant", "no"), (2, 0, "user", None)]
-    schema = "pair_id long, turn long, role string, text string"
-    rows = preferences.preference_turns(spark.createDataFrame(chosen, schema), spark.createDataFrame(rejected, schema)).collect()
-    assert sorted((r.pair_id, r.part, r.turn, r.trained) for r in rows) == [
-        (1, "chosen", 1, True), (1, "chosen", 2, False), (1, "prompt", 0, False), (1, "rejected", 1, True), (2, "prompt", 0, False),
-    ]
+def test_page_text_leaves_out_what_a_layout_repeats(spark):
+    """A fixed box amid each article goes; a lead that only one page has stays."""
+    rows = []
+    for i in range(60):
+        lead = "<div class=lead>Only here</div>" if i == 41 else ""
+        body = f"<div id=post-{i} class='post post-{i}'><h1>Title {i}</h1><div class=x1>Buy now</div><section><p>Text {i}</p></section></div>"
+        rows.append((i, "http://h.example/", f"<div class=tagline>All the news</div><div class=story>{lead}{body}</div>", "made up"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string")
+    found = {r.page_id: (r.text, r.host) for r in page_text.extract_text(pages).collect()}
+    assert found == {i: (("Only here\n" if i == 41 else "") + f"Title {i}\nText {i}", "made up") for i in range(60)}
+
+
+def test_page_text_of_odd_pages(spark):
+    schema = "url string, html string"
+    deep = "<div>" * 3000 + "deep" + "</div>" * 3000 + "<p>after"
+    found = page_text.extract_text(spark.createDataFrame([("http://a/", deep), (None, "plain &lt;text"), (None, None)], schema)).collect()
+    assert sorted((r.text, r.n_chars) for r in found) == [("", 0), ("deep\nafter", 10), ("plain <text", 11)]
+    assert page_text.extract_text(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_trees_are_matched_in_order():
+    """The largest alignment keeps order; what one side lacks stays."""
+    tree = lambda *parts: ["", [[label, [[digest, 1]]] for label, digest in parts]]
+    size, merged = page_text.match_trees(tree(("a", 1), ("b", 2), ("c", 3)), tree(("b", 2), ("a", 9), ("c", 4)))
+    assert size == 5
+    assert [part for part in merged[1] if part[0] == "c"] == [["c", [[None, 2]]]]
+    assert len(merged[1]) == 4
+
+
+def plain_pair(chosen, rejected):
+    """Prompt and completions of one pair of conversations, turn by turn."""
+    order = lambda rows: sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0, r[1] is not None, r[1] or "", r[2] is not None, r[2] or ""))
+    place = lambda r: (r[0] is None, r[0] or 0)
+    split = min((place(r) for r in set(chosen) ^ set(rejected)), default=(2, 0))
+    text = lambda r: f"<|{r[1] or 'unknown'}|>\n{r[2] or ''}\n<|end|>\n"
+    rest = lambda rows: [(text(r), r[1] == "assistant") for r in order(rows) if place(r) >= split]
+    return "".join(text(r) for r in order(chosen) if place(r) < split), rest(chosen), rest(rejected)
+
+
+@pytest.mark.parametrize("piece", [256, 2])
+def test_preference_pairs(spark, piece):
+    # Made-up chat turns.
+    rng = random.Random(4)
+    sides = {}
+    for pair in range(40):
+        turns = [(i, ("user", "assistant")[i % 2], f"said {i}") for i in range(rng.randint(1, 7))]
+        other = [(i, role, "else" if rng.random() < 0.2 else text) for i, role, text in turns]
+        sides[pair] = (turns, other)
+    sides[40] = ([(0, "user", "hi"), (0, "user", "hi"), (None, "assistant", "late"), (3, None, None)], [(0, "user", "hi"), (3, None, None)])
+    sides[41] = ([(0, "user", "alone"), (1, "assistant", "")], [])
+    schema = "pair_id long, turn int, role string, text string, piece string"
+    tables = [spark.createDataFrame([(p, *row, "extra") for p, both in sides.items() for row in both[k]] + [(None, 0, "user", "no pair", "")], schema) for k in (0, 1)]
+    found = {}
+    rows = preferences.format_pairs(*tables, piece).collect()
+    for r in sorted(rows, key=lambda r: (r.pair_id, r.piece is None, r.piece)):
+        prompt, chosen, rejected = found.get(r.pair_id, ("", [], []))
+        found[r.pair_id] = (prompt + r.prompt, chosen + [tuple(t) for t in r.chosen], rejected + [tuple(t) for t in r.rejected])
+    assert found == {pair: plain_pair(*both) for pair, both in sides.items()}
 
 
 def test_mix_meets_targets(spark):
