@@ -22,16 +22,21 @@ def stored(rows: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest reachable id of every node, from links ``a``, ``b`` (long).
 
-    Each level points every node at its smallest neighbour or itself, and
+    Each level points every node at its first neighbour or itself, and
     shrinks the graph to the nodes pointed at; the levels' pointers are then
-    followed from first to last.  Partial aggregation keeps a node with very
-    many links from gathering in one task.  Only row counts reach the driver.
+    followed from first to last.  Which node comes first is decided by hash: by
+    number, a chain of texts that were each revised from the one before would lose one
+    node a level.  Partial aggregation keeps a node with very many links from gathering
+    in one task.  Only row counts reach the driver.  Null ends link nothing; without
+    links the result is empty.
     """
+    place = lambda name: F.struct(F.xxhash64(name).alias("place"), F.col(name).alias("id"))
     links = stored(links.select("a", "b").where("a <> b").distinct())
     label = None
     while True:
         ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        pointer = stored(ends.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("to")))
+        first = ends.groupBy("a").agg(F.min(place("b")).alias("first"))
+        pointer = stored(first.select(F.col("a").alias("node"), F.least(place("a"), "first")["id"].alias("to")))
         if label is None:
             label = pointer
         else:
@@ -45,4 +50,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         if links.isEmpty():
-            return label.select("node", F.col("to").alias("component"))
+            label = stored(label)
+            smallest = label.groupBy("to").agg(F.min("node").alias("component"))
+            return label.join(smallest, "to").select("node", "component")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from scholarflow.llm import cotraining, edit_fingerprint, forest_search, hyperminhash, mixing, packing, page_text, preferences
-from scholarflow.llm import repeated_text, url_filter
+from scholarflow.llm import components, repeated_text, url_filter
 from scholarflow.llm.suffixes import deep_shallow_order
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "zo") for b in ("n", "r", "s", "lt", "é", "")]
@@ -262,6 +262,19 @@ def test_trees_are_matched_in_order():
     assert len(merged[1]) == 4
 
 
+def test_components_of_a_long_chain(spark, monkeypatch):
+    """Texts that were each revised from the one before are joined in few steps."""
+    steps = []
+    write = components.stored
+    monkeypatch.setattr(components, "stored", lambda rows: steps.append(1) or write(rows))
+    links = [(i, i + 1) for i in range(100, 1100)] + [(7, 5000 + i) for i in range(50)] + [(3, 3), (None, 4), (9, 8), (8, 9)]
+    found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    want = {i: 100 for i in range(100, 1101)} | {5000 + i: 7 for i in range(50)} | {7: 7, 8: 8, 9: 8}
+    assert len(found) == len(want) and {r.node: r.component for r in found} == want
+    assert len(steps) < 40
+    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def plain_pair(chosen, rejected):
     """Prompt and completions of one pair of conversations, turn by turn."""
     order = lambda rows: sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0, r[1] is not None, r[1] or "", r[2] is not None, r[2] or ""))
