@@ -1,6 +1,7 @@
 """Link-prediction jobs against their SQL statements, plus worked examples."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,18 @@ def test_all_pairs_grid(spark):
     assert len(set(pairs)) == len(pairs)
     assert all(p.node1 > p.node2 for p in pairs)
     assert math.isclose(len(pairs), 1596)
+
+
+def test_pairs_sharing_several_are_counted_where_they_meet(spark):
+    """Neighbours drawn at random, one of them common to all (made up for the test)."""
+    rng = random.Random(4)
+    around = {f"Paper:{i}": {"Keyword:all", *(f"Keyword:{rng.randrange(12)}" for _ in range(4))} for i in range(40)}
+    rows = [(paper, keyword) for paper, keywords in around.items() for keyword in keywords]
+    nb = spark.createDataFrame(rows, "node_id string, nbr_id string")
+    for least in (1, 2, 3):
+        pairs = L.pairs_sharing_several(nb, "Paper", least, hub_chunk=7)
+        # No join looks pairs up again, which would shuffle all of them.
+        assert "Join [node1" not in pairs._jdf.queryExecution().executedPlan().toString()
+        expect = {(a, b, len(around[a] & around[b])) for a in around for b in around if a > b and len(around[a] & around[b]) >= least}
+        found = [tuple(r) for r in pairs.collect()]
+        assert len(found) == len(expect) and set(found) == expect
