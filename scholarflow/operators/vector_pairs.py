@@ -2,7 +2,8 @@
 
 Spark orders the vectors by length and sum, cuts them into blocks and deals every two
 blocks that can hold a close pair to a task.  There numpy compares them, a few rows
-against a strip of columns at a time, so that memory holds two blocks and one strip.
+against a strip of columns at a time, so that memory holds two blocks and one strip.  Blocks are first cut into pieces by further sums, with some
+signs changed, which lie as close as the vectors do.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from scholarflow.operators.reports import global_rank
 #: Each vector is sent to as many tasks as there are blocks, at most.
 MOST_BLOCKS = 48
 _ROWS, _COLUMNS = 16, 2048
+#: Pieces into which a block is cut by each choice of signs, and how many choices there are at most.
+_PIECES, _AXES = 32, 4
+#: So many pairs are compared sooner than cut.
+_FEW_PAIRS = 1 << 16
 #: Vectors by which the reach of a screen is set, and the fewest close pairs among them that will do.
 _SAMPLE, _ENOUGH = 2000, 100
 
@@ -72,6 +77,50 @@ def close_in_tile(
                 yield order_x[i[near]], order_y[j[near]], distance[near]
 
 
+def pieces(x: np.ndarray, y: np.ndarray, threshold: float, axis: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``x`` and rows of ``y`` that together hold all pairs within ``threshold``,
+    each pair once.
+
+    Like plain sums, sums with some signs changed differ by no more than the L1 distance.
+    Pieces are cut by one choice of signs after the other, as long as that leaves out
+    at least half of the pairs.
+    """
+    everything = np.arange(len(x)), np.arange(len(y))
+    if axis == _AXES or len(x) < _PIECES or len(x) * len(y) <= _FEW_PAIRS:
+        yield everything
+        return
+    signs = 1.0 - 2.0 * (np.arange(x.shape[1]) >> axis & 1)
+    sums_x, sums_y = x @ signs, y @ signs
+    order_x, order_y = np.argsort(sums_x, kind="stable"), np.argsort(sums_y, kind="stable")
+    cuts = np.array_split(order_x, _PIECES)
+    room = threshold + 1e-9 * (threshold + max(np.abs(x).sum(1).max(), np.abs(y).sum(1).max()))
+    first = np.searchsorted(sums_y, [sums_x[cut[0]] - room for cut in cuts], sorter=order_y)
+    last = np.searchsorted(sums_y, [sums_x[cut[-1]] + room for cut in cuts], "right", sorter=order_y)
+    if not np.isfinite(room) or 2 * (last - first).sum() > _PIECES * len(y):
+        yield everything
+        return
+    for rows, start, end in zip(cuts, first, last):
+        columns = order_y[start:end]
+        if len(columns):
+            for i, j in pieces(x[rows], y[columns], threshold, axis + 1):
+                yield rows[i], columns[j]
+
+
+def close_in_pieces(
+    x: np.ndarray, y: np.ndarray | None, threshold: float, reach: float | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """What ``close_in_tile`` finds, piece by piece."""
+    other = x if y is None else y
+    for rows, columns in pieces(x, other, threshold):
+        if len(rows) == len(x) and len(columns) == len(other):
+            yield from close_in_tile(x, y, threshold, reach)
+            continue
+        for i, j, distance in close_in_tile(x[rows], other[columns], threshold, reach):
+            i, j = rows[i], columns[j]
+            kept = i < j if y is None else slice(None)
+            yield i[kept], j[kept], distance[kept]
+
+
 def _matrix(column: pa.ChunkedArray, length: int) -> np.ndarray:
     values = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
     return values.astype(np.float64).reshape(len(column), length)
@@ -123,7 +172,7 @@ def close_pairs(vectors: DataFrame, threshold: float, block_rows: int, screened:
             other = one if not table.column("second").to_numpy().any() else two
             x, y = _matrix(one.column("v"), length), None if other is one else _matrix(two.column("v"), length)
             ids, others = one.column("id").combine_chunks(), other.column("id").combine_chunks()
-            for i, j, distance in close_in_tile(x, y, threshold, reach):
+            for i, j, distance in close_in_pieces(x, y, threshold, reach):
                 if len(i):
                     yield pa.RecordBatch.from_arrays([ids.take(pa.array(i)), others.take(pa.array(j)), pa.array(distance)], ["a", "b", "d"])
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.model import VOLUME_DOC_SCHEMA
 from scholarflow.operators import embeddings as M
+from scholarflow.operators import vector_pairs as V
 from scholarflow.plans import community_jobs
 from scholarflow.plans import embedding_jobs as J
 
@@ -59,6 +60,22 @@ def test_bucketed_equals_brute_force(spark):
     assert M.similar_pairs(df, -1.0).count() == 0
 
 
+def test_few_vectors_meet_at_a_small_threshold():
+    """Of 20,000 random vectors, pieces leave less than a hundredth of the pairs to compare, and no close one is lost."""
+    rnd = np.random.default_rng(5)
+    x = rnd.normal(size=(20000, 64))
+    x[:500] = x[500:1000] + rnd.normal(size=(500, 64)) * 0.005
+    x[500:520] = x[520]
+    x /= np.sqrt((x**2).sum(1))[:, None]
+    assert sum(len(i) * len(j) for i, j in V.pieces(x, x, 0.05)) < len(x) ** 2 / 100
+    for other in (None, x[::-1].copy()):
+        found, expected = (
+            sorted(tuple(sorted(p)) if other is None else p for i, j, _ in search(x, other, 0.05) for p in zip(i.tolist(), j.tolist()))
+            for search in (V.close_in_pieces, V.close_in_tile)
+        )
+        assert found == expected and len(found) > 500
+
+
 def test_pairs_of_many_vectors_end_soon(spark, tmp_path):
     """18 million pairs, all of vectors with sums close to each other (made up for the test)."""
     path = f"{tmp_path}/vectors"
