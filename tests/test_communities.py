@@ -114,6 +114,27 @@ def test_louvain_takes_few_rounds(spark, sf0001, caplog):
     assert 0 < len(rounds) <= 60
 
 
+def test_louvain_of_one_block_takes_a_round_a_level(spark, caplog):
+    """A ring of 300 triangles: the nodes of a block settle in one round."""
+    edges = [e for k in range(300) for e in _clique([f"t{k}_{i}" for i in range(3)]) + [(f"t{k}_0", f"t{(k + 1) % 300}_1")]]
+    adj, nodes = _frames(spark, edges)
+    with caplog.at_level("INFO", logger=C.__name__):
+        out = {r.node_id: r.community for r in C.louvain(adj, nodes).collect()}
+    rounds = [r.getMessage().split()[2] for r in caplog.records if r.getMessage().startswith("louvain level")]
+    assert len(rounds) == len(set(rounds)) <= 8
+    assert _q(edges, out) > 0.85
+
+
+def test_louvain_in_many_blocks(spark, monkeypatch):
+    """Blocks that see each other's moves a round late find as good communities."""
+    monkeypatch.setattr(C, "_BLOCK_ROWS", 40)
+    edges = [e for k in range(12) for e in _clique([f"c{k}_{i}" for i in range(5)]) + [(f"c{k}_0", f"c{(k + 1) % 12}_1")]]
+    adj, nodes = _frames(spark, edges)
+    out, again = ({r.node_id: r.community for r in C.louvain(adj, nodes).collect()} for _ in range(2))
+    assert out == again and len(out) == 60
+    assert _q(edges, out) > 0.7
+
+
 def test_louvain_empty_graph(spark):
     adj, nodes = _frames(spark, [], nodes={"a"})
     out = C.louvain(adj.where(F.lit(False)), nodes).collect()
