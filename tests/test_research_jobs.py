@@ -26,6 +26,13 @@ def test_job_matches_sql(spark, request, which, job, sql):
     assert assert_same(job(spark, data_dir), data_dir, sql) > 0
 
 
+@pytest.mark.parametrize("prolific", [1, 30])
+def test_topics_count_each_paper_once(spark, odd_dir, monkeypatch, prolific):
+    """However many people are counted by group, papers that they share count once."""
+    monkeypatch.setattr(J.T, "PROLIFIC", prolific)
+    assert assert_same(J.volume_emerging_topics(spark, odd_dir), odd_dir, J.VOLUME_EMERGING_TOPICS_SQL) > 0
+
+
 def test_new_ones_sum_to_all(spark, sf001):
     rows = J.collaboration_by_year(spark, sf001).orderBy("year").collect()
     assert (rows[0].new_authors, rows[0].new_pairs) == (rows[0].authors, rows[0].pairs)
