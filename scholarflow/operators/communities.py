@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +55,7 @@ def _stored(df: DataFrame) -> DataFrame:
     columns, which doubles with each round of joins."""
     path = fresh_scratch_path(df.sparkSession, "communities")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _adjacency(edges: DataFrame, key: str) -> DataFrame:
@@ -66,78 +68,133 @@ def _adjacency(edges: DataFrame, key: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def _links(table: pa.Table) -> pa.Table:
+    """All edges over which one block of nodes hears another, as one row.
+
+    ``wanted`` are the places of the heard nodes in their block.  Each edge has the place
+    of its hearing node in ``ear``, and of the heard one among ``wanted`` in ``slot``.
+    """
+    wanted, slot = np.unique(table["heard"].to_numpy(), return_inverse=True)
+    places = {"ear": table["ear"].to_numpy(), "slot": slot, "wanted": wanted}
+    packed = {name: [values.astype(np.int32).tobytes()] for name, values in places.items()}
+    return pa.table({"block": table["block"][:1], "other": table["other"][:1], **packed})
+
+
+def _tell(links: pa.Table, chosen: np.ndarray, changed: int) -> pa.Table:
+    """The labels of a block's nodes, for each block that hears them.  What it tells
+    itself is its whole state, along with how many labels changed and a fingerprint."""
+    me = links["block"][0].as_py()
+    routes = links.filter(links["wanted"].is_valid())
+    to = routes["other"].to_pylist()
+    labels = [chosen[np.frombuffer(wanted, np.int32)].tobytes() for wanted in routes["wanted"].to_pylist()]
+    state = int.from_bytes(blake2b(chosen.tobytes(), digest_size=8, salt=me.to_bytes(8)).digest(), signed=True)
+    own = [block == me for block in to]
+    columns = [to, [me] * len(to), labels, [changed if o else None for o in own], [state if o else None for o in own]]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64()))], _TOLD_COLUMNS)
+
+
+_TOLD_COLUMNS = ["block", "sender", "labels", "changed", "state"]
+_TOLD = "block int, sender int, labels binary, changed long, state long"
+
+
+def _choose(links: pa.Table, told: pa.Table, most_label: int) -> pa.Table:
+    """Let the nodes of a block take the label they hear most often, and tell it on."""
+    heard = {sender: np.frombuffer(labels, np.int64) for sender, labels in zip(told["sender"].to_pylist(), told["labels"].to_pylist())}
+    ears = links.filter(links["ear"].is_valid())
+    edges = [(np.frombuffer(ear, np.int32), heard[other][np.frombuffer(slot, np.int32)])
+             for other, ear, slot in zip(*(ears[c].to_pylist() for c in ("other", "ear", "slot")))]
+    votes = np.concatenate([ear * np.int64(most_label + 1) + label for ear, label in edges])
+    votes.sort()
+    starts = np.flatnonzero(np.append(True, votes[1:] != votes[:-1]))
+    counts = np.diff(np.append(starts, len(votes)))
+    # Every node hears itself, so that none is missing here.
+    node, label = np.divmod(votes[starts], most_label + 1)
+    most = np.maximum.reduceat(counts, np.flatnonzero(np.append(True, node[1:] != node[:-1])))
+    best = np.flatnonzero(counts == most[node])
+    chosen = label[best[np.append(True, node[best][1:] != node[best][:-1])]]
+    return _tell(links, chosen, int(np.count_nonzero(chosen != heard[links["block"][0].as_py()])))
+
+
 def label_propagation(
     adjacency: DataFrame,
     nodes: DataFrame,
     max_rounds: int = MAX_ITERATIONS,
+    block_rows: int = 1 << 18,
 ) -> DataFrame:
     """(node_id, community) by synchronous label propagation.
 
     Every node starts with its own id as label.  In a round each node takes
     the label most frequent among its neighbours' previous labels plus its
     own previous label once; ties go to the smallest label.  Stops after the
-    first round without change, or after ``max_rounds``.  Deterministic:
-    the choice is a ``min`` over (-count, label), independent of order.
+    first round without change, or after ``max_rounds``.  Deterministic.
     A state that repeats an earlier one (bipartite parts can oscillate) is
     recognised, and the state at ``max_rounds`` is taken from the cycle.
 
+    Nodes are dealt to blocks of some ``block_rows`` edges.  In a round each block tells
+    every other the labels of the nodes that it hears, once for all edges between them.
+
     adjacency: mirrored (src_id, dst_id); nodes: node_id of every node.
     """
     spark = adjacency.sparkSession
     ensure_checkpoint_dir(spark)
     ids, edges = _numbered(adjacency, nodes)
+    total = ids.count()
+    blocks = max(1, -(-(adjacency.count() + total) // block_rows))
     # A node hears itself as well.
-    adj = _adjacency(edges.select("src", "dst").unionByName(ids.select(F.col("node").alias("src"), F.col("node").alias("dst"))), "dst")
-    labels = ids.select("node", F.col("node").alias("c"))
+    edges = edges.select("src", "dst").unionByName(ids.select(F.col("node").alias("src"), F.col("node").alias("dst")))
+    block, place = (lambda end: ((F.col(end) - 1) % blocks).cast("int")), (lambda end: F.floor((F.col(end) - 1) / blocks).cast("int"))
+    dealt = edges.select(block("src").alias("block"), block("dst").alias("other"), place("src").alias("ear"), place("dst").alias("heard"))
+    links = _stored(dealt.groupBy("block", "other").applyInArrow(_links, "block int, other int, ear binary, slot binary, wanted binary"))
+    back = links.select(F.col("other").alias("block"), F.col("block").alias("other"), "wanted")
+    links = _adjacency(links.drop("wanted").unionByName(back, allowMissingColumns=True), "block")
+
+    def start(table: pa.Table) -> pa.Table:
+        me = table["block"][0].as_py()
+        return _tell(table, np.arange(me + 1, total + 1, blocks, np.int64), 0)
+
+    def choose(table: pa.Table, told: pa.Table) -> pa.Table:
+        return _choose(table, told, total)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for me, labels in zip(*(column.to_pylist() for column in batch.columns)):
+                node = np.arange(me + 1, total + 1, blocks, np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(np.frombuffer(labels, np.int64))], ["node", "c"])
+
+    told = _stored(links.groupBy("block").applyInArrow(start, _TOLD))
     # Recent states by round, to recognise a cycle: synchronous propagation
     # is deterministic, so once a state repeats, the state at max_rounds is
     # known without running the remaining rounds.
-    recent: dict[int, tuple[int, DataFrame]] = {0: (_fingerprint(labels), labels)}
+    recent: dict[int, tuple[int, DataFrame]] = {0: (told.agg(F.bit_xor("state")).first()[0], told)}
     for round_no in range(1, max_rounds + 1):
-        heard = adj.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "c", F.when(F.col("src") == F.col("dst"), F.col("c")).alias("own")
-        )
-        # One shuffle serves both aggregations.
-        votes = heard.repartition(shuffle_partitions(spark), "node").groupBy("node", "c").agg(
-            F.count(F.lit(1)).alias("n"), F.max("own").alias("own")
-        )
-        best = F.min(F.struct((-F.col("n")).alias("neg"), "c")).alias("best")
-        new = votes.groupBy("node").agg(best, F.max("own").alias("old")).select("node", F.col("best.c").alias("c"), "old").checkpoint()
-        stats = new.agg(F.count(F.when(F.col("c") != F.col("old"), 1)).alias("changed"), F.sum(_state_hash()).alias("fp")).first()
-        changed, fp = stats["changed"], stats["fp"] or 0
-        labels = new.select("node", "c")
-        log.info("label propagation round %d: %d labels changed", round_no, changed)
-        if changed == 0:
+        told = _stored(links.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(choose, _TOLD))
+        changed, fp = told.agg(F.sum("changed"), F.bit_xor("state")).first()
+        log.info("label propagation round %d: %d labels changed", round_no, changed or 0)
+        if not changed:
             break
-        repeated = next((r for r, (old_fp, old) in sorted(recent.items()) if old_fp == fp and _same_state(old, labels)), None)
+        repeated = next((r for r, (old_fp, old) in sorted(recent.items()) if old_fp == fp and _same_state(old, told)), None)
         if repeated is not None:
             final_round = repeated + (max_rounds - round_no) % (round_no - repeated)
             log.info("label propagation: cycle of period %d from round %d", round_no - repeated, repeated)
-            labels = recent[final_round][1]
+            told = recent[final_round][1]
             break
-        recent[round_no] = (fp, labels)
+        recent[round_no] = (fp, told)
         for r in [r for r in recent if r < round_no - _CYCLE_WINDOW]:
             del recent[r]
-    adj.unpersist()
-    return _named(labels, ids)
+    links.unpersist()
+    return _named(_states(told).mapInArrow(unpack, "node long, c long"), ids)
 
 
 _CYCLE_WINDOW = 4
 
 
-def _state_hash() -> Column:
-    return F.xxhash64("node", "c").cast("decimal(38,0)")
-
-
-def _fingerprint(labels: DataFrame) -> int:
-    return labels.agg(F.sum(_state_hash())).first()[0] or 0
+def _states(told: DataFrame) -> DataFrame:
+    return told.where("block = sender").select("sender", "labels")
 
 
 def _same_state(a: DataFrame, b: DataFrame) -> bool:
-    diff = a.join(b.withColumnRenamed("c", "other"), "node", "full_outer").where(
-        ~F.col("c").eqNullSafe(F.col("other"))
-    )
-    return diff.limit(1).count() == 0
+    other = _states(b).withColumnRenamed("labels", "other")
+    return _states(a).join(other, "sender").where("labels <> other").isEmpty()
 
 
 # --------------------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Community detection on toy graphs and on the test graph, checked against
 plain-Python versions of the same rules and against the stated laws."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -82,6 +83,17 @@ def test_lpa_isolated_and_empty(spark):
     assert out["z"] == "z" and out["a"] == out["b"] == "a"
 
 
+def test_lpa_over_many_blocks(spark):
+    """Labels pass between blocks of a few edges each; the graph is made up for the test."""
+    rng = random.Random(7)
+    edges = [(f"n{rng.randrange(60)}", f"n{rng.randrange(60)}") for _ in range(150)] + [(f"n{i}", "hub") for i in range(40)]
+    edges = [(a, b) for a, b in edges if a != b]
+    adj, nodes = _frames(spark, edges, nodes={n for e in edges for n in e} | {"alone"})
+    for rounds in (2, 1000):
+        out = {r.node_id: r.community for r in C.label_propagation(adj, nodes, rounds, block_rows=40).collect()}
+        assert out == _lpa_python(edges, sorted(out), rounds) and len(out) == nodes.count()
+
+
 def test_louvain_barbell(spark):
     edges = _barbell()
     adj, nodes = _frames(spark, edges)
